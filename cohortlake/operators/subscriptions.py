@@ -278,7 +278,12 @@ def monthly_active_subscribers(users: DataFrame, first_month: str = "2019-01", l
     runs.append(F.struct(F.lit("churned").alias("status"), start.alias("lo"), F.lit(last_idx).alias("hi")))
     intervals = (
         base.select(F.explode(F.array(*runs)).alias("r"))
-        .select("r.status", F.greatest("r.lo", F.lit(first_idx)).alias("lo"), F.least("r.hi", F.lit(last_idx)).alias("hi"))
+        .select(
+            "r.status",
+            F.greatest("r.lo", F.lit(first_idx)).alias("lo"),
+            # least() skips nulls, so a missing plan end must stay null explicitly
+            F.when(F.col("r.hi").isNotNull(), F.least("r.hi", F.lit(last_idx))).alias("hi"),
+        )
         .where(F.col("hi").isNotNull() & (F.col("hi") >= F.col("lo")))
     )
     events = intervals.select(
