@@ -81,9 +81,12 @@ def visits_before_signup(users: DataFrame, visits: DataFrame) -> DataFrame:
 def mart_web_behavior(users: DataFrame, visits: DataFrame) -> DataFrame:
     """One row per staged user row, 19 columns.
 
-    Visits are joined once to the per-user signup time and aggregated once: the
-    visit summary, the visits before signup and the first visit all come out of the
-    same aggregate, which reuses the join's partitioning (one shuffle of visits).
+    Visits are joined once to the per-user signup time (which also drops visits of
+    ids that are not staged users before any aggregation).  The visit summary and
+    the visits before signup come out of one aggregate whose buffers are all
+    fixed-width, so Spark hash-aggregates it; the first visit, whose string
+    tie-break needs a sort-based aggregate, is a separate aggregate over the same
+    joined visits.
     """
     signups = user_signups(users)
     v = visits.where(F.col("user_id").isNotNull()).join(signups, "user_id", "inner")
@@ -96,10 +99,10 @@ def mart_web_behavior(users: DataFrame, visits: DataFrame) -> DataFrame:
         F.max("visit_date").alias("last_visit_date"),
         (F.count_if(before) * F.max("copies")).alias("visits_before_signup"),
         F.max(F.when(before, F.col("visit_date"))).alias("last_visit_before_signup"),
-        F.min(_first_visit_struct()).alias("first"),
     )
+    first = v.groupBy("user_id").agg(F.min(_first_visit_struct()).alias("first"))
     u = users.select("user_id", "email", "age", "registration_type", "signup_date", "login_duration", "trial_date")
-    joined = u.join(agg, "user_id", "left")
+    joined = u.join(agg, "user_id", "left").join(first, "user_id", "left")
     return joined.select(
         "user_id",
         "email",
