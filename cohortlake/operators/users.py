@@ -63,10 +63,33 @@ def acquisition_two_way(paid_conversions) -> F.Column:
     return F.when(paid_conversions > 0, F.lit("paid")).otherwise(F.lit("organic"))
 
 
+def merge_user_conversions(partials: DataFrame) -> DataFrame:
+    """Combine several per-user conversion aggregates (e.g. earlier state and a new batch)."""
+    return partials.groupBy("user_id").agg(
+        F.sum("total_conversions").alias("total_conversions"),
+        F.min("first_conversion_date").alias("first_conversion_date"),
+        F.sum("paid_conversions").alias("paid_conversions"),
+        F.sum("organic_conversions").alias("organic_conversions"),
+        F.max("last_campaign").alias("last_campaign"),
+    )
+
+
+def merge_user_visits(partials: DataFrame) -> DataFrame:
+    """Combine several per-user visit aggregates."""
+    return partials.groupBy("user_id").agg(
+        F.sum("total_visits").alias("total_visits"),
+        F.min("first_visit_date").alias("first_visit_date"),
+        F.max("last_visit_date").alias("last_visit_date"),
+    )
+
+
 def mart_users(users: DataFrame, conversions: DataFrame, visits: DataFrame) -> DataFrame:
     """One row per staged user row (repeated user rows repeat), 21 columns."""
-    conv = agg_user_conversions(conversions)
-    vis = agg_user_visits(visits)
+    return profile_from_aggregates(users, agg_user_conversions(conversions), agg_user_visits(visits))
+
+
+def profile_from_aggregates(users: DataFrame, conv: DataFrame, vis: DataFrame) -> DataFrame:
+    """The user profile from staged user rows and per-user conversion and visit aggregates."""
     joined = users.select(*USER_COLUMNS).join(conv, "user_id", "left").join(vis, "user_id", "left")
     paid = coalesce_zero("paid_conversions")
     return joined.select(
