@@ -388,3 +388,28 @@ def approx_days_to_conversion_quantiles(spark: SparkSession, source_dir: str) ->
 def approx_daily_unique_visitors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per visit day: exact visits and estimated distinct visitors."""
     return audits.approx_daily_unique_visitors(_models(spark, source_dir)["stg_visits"])
+
+
+# -- learned scores ------------------------------------------------------------------
+
+
+def bot_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bot score per raw member id, learned from the recorded flag; holdout AUC in ``ml.bot_classifier_metrics``."""
+    from .ml import scoring
+
+    return scoring.bot_classifier(RawTables(spark, source_dir)).scores
+
+
+def subscription_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Purchase score per trial user; holdout AUC in ``ml.subscription_propensity_metrics``."""
+    from .ml import scoring
+
+    return scoring.subscription_propensity(RawTables(spark, source_dir)).scores
+
+
+def email_open_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open score per delivered (user, campaign) pair; holdout AUC in ``ml.email_open_propensity_metrics``."""
+    from .ml import scoring
+
+    m = _models(spark, source_dir)
+    return scoring.email_open_propensity(m.raw, m["mart_email_engagement"]).scores
