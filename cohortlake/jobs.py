@@ -29,7 +29,7 @@ def _models(spark: SparkSession, source_dir: str, as_of: dt.date | str = DEFAULT
 
 
 def _publish(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return publish_view(_models(spark, source_dir)[name], name)
+    return publish_view(_models(spark, source_dir)[name], name, source_dir)
 
 
 def stg_users(spark: SparkSession, source_dir: str) -> DataFrame:

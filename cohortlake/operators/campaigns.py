@@ -49,11 +49,9 @@ def click_through_rate(clicks: str, impressions: str):
 
 def mart_campaign_analytics(campaigns: DataFrame, performance: DataFrame, conversions: DataFrame) -> DataFrame:
     """One row per staged campaign row and metrics day of its id (a campaign without metrics keeps one null day)."""
-    daily = agg_campaign_daily(performance)
-    attributed = agg_campaign_conversions(conversions)
-    # Attach lifetime conversions to the (small) campaign list before the daily rows fan it out.
-    listed = campaigns.join(attributed, "campaign_name", "left")
-    joined = listed.join(daily, "campaign_id", "left")
+    # Lifetime conversions are attached to the (small) campaign list before the daily rows fan it out.
+    listed = join_campaign_attribution(campaigns, agg_campaign_conversions(conversions))
+    joined = join_campaign_daily(listed, agg_campaign_daily(performance))
     conv = coalesce_zero("total_conversions")
     return joined.select(
         "campaign_id",
@@ -66,11 +64,31 @@ def mart_campaign_analytics(campaigns: DataFrame, performance: DataFrame, conver
         conv.alias("total_conversions"),
         coalesce_zero("unique_users_converted").alias("unique_users_converted"),
         click_through_rate("daily_clicks", "daily_impressions").alias("click_through_rate"),
-        money_ratio("daily_cost_dec", "daily_clicks").alias("cost_per_click"),
-        money_ratio("daily_cost_dec", conv).alias("cost_per_conversion"),
+        cost_per_click("daily_cost_dec", "daily_clicks").alias("cost_per_click"),
+        cost_per_conversion("daily_cost_dec", conv).alias("cost_per_conversion"),
     )
 
 
+def join_campaign_daily(campaigns: DataFrame, daily: DataFrame) -> DataFrame:
+    """Campaign rows with their daily sums by exact id; a campaign without metrics keeps one null row."""
+    return campaigns.join(daily, "campaign_id", "left")
+
+
+def join_campaign_attribution(campaigns: DataFrame, attributed: DataFrame) -> DataFrame:
+    """Campaign rows with lifetime conversions of their normalised name (no date condition)."""
+    return campaigns.join(attributed, "campaign_name", "left")
+
+
+def cost_per_click(cost_dec, clicks):
+    """Daily cost over clicks to cents; 0 unless clicks > 0."""
+    return money_ratio(cost_dec, clicks)
+
+
+def cost_per_conversion(cost_dec, conversions):
+    """One day's cost over lifetime conversions to cents; 0 without conversions."""
+    return money_ratio(cost_dec, conversions)
+
+
 def campaign_lifetime_performance(campaigns: DataFrame, performance: DataFrame, conversions: DataFrame) -> DataFrame:
     """Per distinct listed campaign id: lifetime totals counted once each, CTR and cost per conversion."""
     ids = (

@@ -51,10 +51,14 @@ def email_rates(names=RATES) -> list[Column]:
     return [percentage(num, den).alias(name) for name, num, den in names]
 
 
+def join_user_email(users: DataFrame, counts: DataFrame) -> DataFrame:
+    """Staged users with their per-campaign email counts (inner join: users without events drop out)."""
+    return users.select("user_id", "email", "registration_type", "signup_date_clean").join(counts, "user_id", "inner")
+
+
 def mart_email_engagement(users: DataFrame, funnel: DataFrame) -> DataFrame:
     """One row per staged user row and email campaign of that user's events (inner join)."""
-    counts = agg_email_pivot(funnel.where(F.col("user_id").isNotNull()))
-    joined = users.select("user_id", "email", "registration_type", "signup_date_clean").join(counts, "user_id", "inner")
+    joined = join_user_email(users, agg_email_pivot(funnel.where(F.col("user_id").isNotNull())))
     return joined.select(
         "user_id",
         "email",

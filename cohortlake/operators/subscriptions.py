@@ -62,6 +62,40 @@ def agg_first_channels(conversions: DataFrame) -> DataFrame:
     )
 
 
+def filter_conversion_channel(conversions: DataFrame, channel: str) -> DataFrame:
+    """Conversions whose staged type is exactly ``channel`` ('paid ' is neither channel)."""
+    return conversions.where(F.col("conversion_type") == channel)
+
+
+def agg_first_paid(conversions: DataFrame) -> DataFrame:
+    """Per user id over exactly-paid rows: earliest time and, independently, the least campaign name."""
+    return filter_conversion_channel(conversions, "paid").groupBy("user_id").agg(
+        F.min("signup_date").alias("first_paid_date"), F.min("campaign_name").alias("first_paid_campaign")
+    )
+
+
+def agg_first_organic(conversions: DataFrame) -> DataFrame:
+    """Per user id over exactly-organic rows: earliest time."""
+    return filter_conversion_channel(conversions, "organic").groupBy("user_id").agg(
+        F.min("signup_date").alias("first_organic_date")
+    )
+
+
+def join_user_channels(users: DataFrame, conversions: DataFrame) -> DataFrame:
+    """Staged users with their channel aggregate (one fused aggregate, one left join)."""
+    channels = agg_first_channels(conversions.where(F.col("user_id").isNotNull()))
+    return users.join(channels, "user_id", "left")
+
+
+def signup_cohorts() -> list[Column]:
+    """Signup day, start of month and start of year (timestamps, not numbers)."""
+    return [
+        F.to_date("signup_date").alias("signup_day"),
+        month_start_ts("signup_date").alias("signup_month"),
+        year_start_ts("signup_date").alias("signup_year"),
+    ]
+
+
 def milestone_flags() -> list[Column]:
     return [
         F.col("trial_date").isNotNull().alias("has_trial"),
@@ -112,10 +146,10 @@ def acquisition_three_way() -> Column:
 
 def mart_subscription_funnel(users: DataFrame, conversions: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """One row per staged user row, 24 columns."""
-    channels = agg_first_channels(conversions.where(F.col("user_id").isNotNull()))
-    joined = users.join(channels, "user_id", "left")
+    joined = join_user_channels(users, conversions)
     d = funnel_durations()
     flags = milestone_flags()
+    cohorts = signup_cohorts()
     return joined.select(
         "user_id",
         "email",
@@ -123,9 +157,7 @@ def mart_subscription_funnel(users: DataFrame, conversions: DataFrame, as_of: dt
         "registration_type",
         "marketing_12m_subscr",
         "signup_date",
-        F.to_date("signup_date").alias("signup_day"),
-        month_start_ts("signup_date").alias("signup_month"),
-        year_start_ts("signup_date").alias("signup_year"),
+        *cohorts,
         "trial_date",
         flags[0],
         d[0],

@@ -88,9 +88,23 @@ def mart_users(users: DataFrame, conversions: DataFrame, visits: DataFrame) -> D
     return profile_from_aggregates(users, agg_user_conversions(conversions), agg_user_visits(visits))
 
 
+def join_user_activity(users: DataFrame, conv: DataFrame, vis: DataFrame) -> DataFrame:
+    """Staged users with their conversion and visit aggregates (two left joins; every user row kept)."""
+    return users.select(*USER_COLUMNS).join(conv, "user_id", "left").join(vis, "user_id", "left")
+
+
+def user_activity_lags() -> list[F.Column]:
+    """Calendar days from signup to first conversion, and from first to last visit."""
+    return [
+        day_diff("first_conversion_date", "signup_date").alias("days_to_conversion"),
+        day_diff("last_visit_date", "first_visit_date").alias("days_active"),
+    ]
+
+
 def profile_from_aggregates(users: DataFrame, conv: DataFrame, vis: DataFrame) -> DataFrame:
     """The user profile from staged user rows and per-user conversion and visit aggregates."""
-    joined = users.select(*USER_COLUMNS).join(conv, "user_id", "left").join(vis, "user_id", "left")
+    joined = join_user_activity(users, conv, vis)
+    lags = user_activity_lags()
     paid = coalesce_zero("paid_conversions")
     return joined.select(
         *USER_COLUMNS,
@@ -100,9 +114,9 @@ def profile_from_aggregates(users: DataFrame, conv: DataFrame, vis: DataFrame) -
         "first_conversion_date",
         "last_campaign",
         acquisition_two_way(paid).alias("acquisition_type"),
-        day_diff("first_conversion_date", "signup_date").alias("days_to_conversion"),
+        lags[0],
         coalesce_zero("total_visits").alias("total_visits"),
         "first_visit_date",
         "last_visit_date",
-        day_diff("last_visit_date", "first_visit_date").alias("days_active"),
+        lags[1],
     )

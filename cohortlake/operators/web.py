@@ -78,6 +78,19 @@ def visits_before_signup(users: DataFrame, visits: DataFrame) -> DataFrame:
     return agg
 
 
+def join_user_web(users: DataFrame, *per_user: DataFrame) -> DataFrame:
+    """Staged users with per-user visit aggregates (left joins on user_id; every user row kept)."""
+    out = users.select("user_id", "email", "age", "registration_type", "signup_date", "login_duration", "trial_date")
+    for df in per_user:
+        out = out.join(df, "user_id", "left")
+    return out
+
+
+def first_visit_to_signup(first_visit) -> Column:
+    """Calendar days from the first visit to signup; negative when the visit came later."""
+    return day_diff("signup_date", first_visit)
+
+
 def mart_web_behavior(users: DataFrame, visits: DataFrame) -> DataFrame:
     """One row per staged user row, 19 columns.
 
@@ -101,8 +114,7 @@ def mart_web_behavior(users: DataFrame, visits: DataFrame) -> DataFrame:
         F.max(F.when(before, F.col("visit_date"))).alias("last_visit_before_signup"),
     )
     first = v.groupBy("user_id").agg(F.min(_first_visit_struct()).alias("first"))
-    u = users.select("user_id", "email", "age", "registration_type", "signup_date", "login_duration", "trial_date")
-    joined = u.join(agg, "user_id", "left").join(first, "user_id", "left")
+    joined = join_user_web(users, agg, first)
     return joined.select(
         "user_id",
         "email",
@@ -120,7 +132,7 @@ def mart_web_behavior(users: DataFrame, visits: DataFrame) -> DataFrame:
         "last_visit_before_signup",
         F.col("first.t").alias("first_visit_timestamp"),
         F.col("first.p").alias("first_visit_page"),
-        day_diff("signup_date", F.col("first.t")).alias("days_first_visit_to_signup"),
+        first_visit_to_signup(F.col("first.t")).alias("days_first_visit_to_signup"),
         F.col("login_duration").alias("first_visit_login_duration"),
         F.col("trial_date").isNotNull().alias("converted_to_trial"),
     )

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.quality import evaluate_model_rules, quality_report, rules_for
 from ..sources.raw import RawTables
-from ..sources.sinks import publish_view, read_table, store_table
+from ..sources.sinks import publish_view, published_view, read_table, store_table
 from ..operators.subscriptions import DEFAULT_AS_OF
 from .models import BUILD_ORDER, DEPENDENCIES, LAYERS, MODEL_LAYER, Models
 
@@ -37,7 +37,7 @@ def build_model(models: Models, name: str, root: str | None = None) -> DataFrame
         stored = store_table(df, MART_LAYER, name, root)
         models.provide(name, stored)
         return stored
-    return publish_view(df, name)
+    return publish_view(df, name, models.raw.source_dir)
 
 
 def failed_rule_count(name: str, df: DataFrame) -> int:
@@ -92,15 +92,17 @@ def staging_layer_build(spark: SparkSession, source_dir: str, root: str | None =
 def marts_layer_build(spark: SparkSession, source_dir: str, as_of: dt.date | str = DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
     """Rebuild and test the five marts over the staged views as they stand in the session.
 
-    A staged or intermediate view already published in this session is used as
-    is; one that is missing is built from the raw tables (and published) first.
+    A staged or intermediate view already published in this session from the same
+    raw tables is used as is; one that is missing is built from the raw tables
+    (and published) first.
     """
     models = Models(RawTables(spark, source_dir), as_of)
     for name in LAYERS["staging"] + LAYERS["intermediate"]:
-        if spark.catalog.tableExists(name):
-            models.provide(name, spark.table(name))
+        view = published_view(spark, name, source_dir)
+        if view is not None:
+            models.provide(name, view)
         else:
-            publish_view(models[name], name)
+            publish_view(models[name], name, source_dir)
     return _layer_summary(spark, models, LAYERS["marts"], root)
 
 

@@ -41,12 +41,27 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Publish a lazy model as a session view; no rows move."""
+def publish_view(df: DataFrame, name: str, source: str | None = None) -> DataFrame:
+    """Publish a lazy model as a session view; no rows move.
+
+    ``source`` records which raw tables the view was built from, so that a later
+    layer build can tell whether the published view belongs to the same source.
+    """
     df.createOrReplaceTempView(name)
+    if source is not None:
+        df.sparkSession.conf.set(f"cohortlake.view.{name}.source", source)
     return df
 
 
+def published_view(spark: SparkSession, name: str, source: str) -> DataFrame | None:
+    """The session view ``name`` if it was published from ``source``, else None."""
+    if not spark.catalog.tableExists(name):
+        return None
+    if spark.conf.get(f"cohortlake.view.{name}.source", None) != source:
+        return None
+    return spark.table(name)
+
+
 def table_location(spark: SparkSession, layer: str, name: str, root: str | None = None) -> str:
     return f"{(root or warehouse_root(spark)).rstrip('/')}/{layer}/{name}"
 
