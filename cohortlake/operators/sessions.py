@@ -1,10 +1,11 @@
 """Splitting each user's visits into sessions at gaps of more than 30 minutes.
 
 A per-user window sorted by time would put all of a crawler's visits into one
-task.  Instead the visits are windowed per (user, day): the previous visit inside
-the day gives most session starts, and a much smaller table with one row per
-(user, day) carries the last visit time and the last session start of earlier
-days across day boundaries.  Sessions are then aggregated by (user, session
+task.  Instead the visits are windowed per (user, clock hour): the previous visit
+inside the hour gives most session starts, and a much smaller table with one row
+per (user, active hour) carries the last visit time and the last session start of
+earlier hours across hour boundaries.  Its size per user is bounded by the hours
+of history, not by the number of visits.  Sessions are then aggregated by (user, session
 start) with map-side partial aggregation.  Gaps are compared as zone-free
 timestamp intervals, so the session time zone plays no part.
 """
@@ -14,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.expressions import hour_start
+
 DEFAULT_GAP_MINUTES = 30
 
 
@@ -21,51 +24,51 @@ def web_sessions(visits: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) -> D
     """One row per session: user_id, session_start, session_end, visits, distinct_pages, landing_page."""
     gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(gap_minutes))
     rows = visits.where(F.col("user_id").isNotNull() & F.col("visit_date").isNotNull()).select(
-        "user_id", "visit_date", "webpages", F.to_date("visit_date").alias("day")
+        "user_id", "visit_date", "webpages", hour_start("visit_date").alias("bucket")
     )
-    in_day = Window.partitionBy("user_id", "day").orderBy("visit_date")
-    with_prev = rows.select("*", F.lag("visit_date").over(in_day).alias("prev_in_day"))
+    in_bucket = Window.partitionBy("user_id", "bucket").orderBy("visit_date")
+    with_prev = rows.select("*", F.lag("visit_date").over(in_bucket).alias("prev_in_bucket"))
 
-    # One row per (user, day): first and last visit time, and whether a session starts inside the day.
-    days = with_prev.groupBy("user_id", "day").agg(
-        F.min("visit_date").alias("day_first"),
-        F.max("visit_date").alias("day_last"),
-        F.max(F.when(F.col("visit_date") - F.col("prev_in_day") > gap, F.col("visit_date"))).alias("inner_start"),
+    # One row per (user, hour): first and last visit time, and the latest session start inside the hour.
+    buckets = with_prev.groupBy("user_id", "bucket").agg(
+        F.min("visit_date").alias("bucket_first"),
+        F.max("visit_date").alias("bucket_last"),
+        F.max(F.when(F.col("visit_date") - F.col("prev_in_bucket") > gap, F.col("visit_date"))).alias("inner_start"),
     )
-    by_day = Window.partitionBy("user_id").orderBy("day")
-    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select(
+    by_bucket = Window.partitionBy("user_id").orderBy("bucket")
+    earlier = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    buckets = buckets.select(
         "user_id",
-        "day",
-        "day_first",
-        F.lag("day_last").over(by_day).alias("prev_day_last"),
+        "bucket",
+        "bucket_first",
+        F.lag("bucket_last").over(by_bucket).alias("prev_bucket_last"),
         "inner_start",
     )
-    # A day's first visit starts a session unless the previous active day ended within the gap.
-    days = days.select(
+    # An hour's first visit starts a session unless the previous active hour ended within the gap.
+    buckets = buckets.select(
         "*",
-        (F.col("prev_day_last").isNull() | (F.col("day_first") - F.col("prev_day_last") > gap)).alias("opens"),
+        (F.col("prev_bucket_last").isNull() | (F.col("bucket_first") - F.col("prev_bucket_last") > gap)).alias("opens"),
     )
-    days = days.select(
+    buckets = buckets.select(
         "*",
-        F.coalesce("inner_start", F.when(F.col("opens"), F.col("day_first"))).alias("last_start_in_day"),
+        F.coalesce("inner_start", F.when(F.col("opens"), F.col("bucket_first"))).alias("last_start_in_bucket"),
     )
-    days = days.select(
+    buckets = buckets.select(
         "user_id",
-        "day",
+        "bucket",
         "opens",
-        "day_first",
-        F.last("last_start_in_day", ignorenulls=True).over(earlier).alias("carried_start"),
+        "bucket_first",
+        F.last("last_start_in_bucket", ignorenulls=True).over(earlier).alias("carried_start"),
     )
 
-    joined = with_prev.join(days, ["user_id", "day"])
-    is_start = F.when(F.col("prev_in_day").isNull(), F.col("opens")).otherwise(
-        F.col("visit_date") - F.col("prev_in_day") > gap
+    joined = with_prev.join(buckets, ["user_id", "bucket"])
+    is_start = F.when(F.col("prev_in_bucket").isNull(), F.col("opens")).otherwise(
+        F.col("visit_date") - F.col("prev_in_bucket") > gap
     )
     # A range frame takes in every visit at the current time, so rows with equal
     # times see the same session start whatever order the window put them in.
-    running = in_day.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    marked = joined.select("user_id", "visit_date", "webpages", "day", "carried_start", is_start.alias("is_start"))
+    running = in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    marked = joined.select("user_id", "visit_date", "webpages", "bucket", "carried_start", is_start.alias("is_start"))
     with_session = marked.select(
         "user_id",
         "visit_date",
