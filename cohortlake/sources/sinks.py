@@ -22,11 +22,15 @@ def warehouse_root(spark: SparkSession) -> str:
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared checkpoint folder of the session; set on the context if missing."""
-    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A remote (Connect) session exposes no context; its checkpoint folder is the setting.
+        return (configured or f"{warehouse_root(spark)}/_checkpoints").rstrip("/")
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
     root = (configured or f"{warehouse_root(spark)}/_checkpoints").rstrip("/")
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir().rstrip("/")
