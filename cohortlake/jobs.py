@@ -413,3 +413,18 @@ def email_open_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
 
     m = _models(spark, source_dir)
     return scoring.email_open_propensity(m.raw, m["mart_email_engagement"]).scores
+
+
+# -- further analyses ----------------------------------------------------------------
+
+
+def user_reactivations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month: real users whose site visits resume after more than 90 days without one."""
+    m = _models(spark, source_dir)
+    return web.user_reactivations(m["stg_users"], m["stg_visits"])
+
+
+def email_send_hour_open_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open rate of campaigns by weekday and hour of their first send to each real user."""
+    m = _models(spark, source_dir)
+    return email.email_send_hour_open_rates(m["stg_users"], m["int_email_funnel"])

@@ -113,3 +113,20 @@ def email_never_opened_users(engagement: DataFrame) -> DataFrame:
         .select("user_id", "email_campaign", "total_sent", "total_delivered", "last_sent_date")
         .dropDuplicates(["user_id", "email_campaign"])
     )
+
+
+def email_send_hour_open_rates(users: DataFrame, funnel: DataFrame) -> DataFrame:
+    """Per weekday and hour of a campaign's first send to a real user: pairs, opened pairs, open rate.
+
+    Each (real user, campaign) pair with a send counts once, at the time of its
+    first send; it is opened when the pair has at least one open event.
+    """
+    events = funnel.join(_real_user_ids(users), "user_id", "left_semi")
+    pairs = events.groupBy("user_id", "emails").agg(
+        F.min(F.when(F.col("email_status") == "sent", F.col("event_timestamp"))).alias("first_send"),
+        (F.count_if(F.col("email_status") == "opened") > 0).alias("opened"),
+    ).where(F.col("first_send").isNotNull())
+    agg = pairs.groupBy(
+        F.dayofweek("first_send").alias("send_weekday"), F.hour("first_send").alias("send_hour")
+    ).agg(F.count(F.lit(1)).alias("pairs"), F.count_if("opened").alias("opened_pairs"))
+    return agg.select("send_weekday", "send_hour", "pairs", "opened_pairs", percentage("opened_pairs", "pairs").alias("open_rate"))

@@ -293,3 +293,27 @@ def hourly_heavy_visitors(visits: DataFrame, members: DataFrame, threshold: int
         .join(flags, "user_id", "left")
         .select("hour_start", "user_id", "visits", "distinct_pages", "user_bot")
     )
+
+
+def user_reactivations(users: DataFrame, visits: DataFrame, gap_days: int = 90) -> DataFrame:
+    """Per month: real users whose visits resume after more than ``gap_days`` without a visit.
+
+    Activity periods are sessions with a ``gap_days`` inactivity gap (the same
+    bucketed gap logic as web sessions, so no per-user sorted window over all
+    visits).  Every period after a user's first is a reactivation, dated by its
+    first visit; a user has at most one period per ``gap_days`` of history, so the
+    per-user window over periods is small.
+    """
+    from .sessions import web_sessions
+
+    real = users.select("user_id").distinct()
+    periods = web_sessions(visits.join(real, "user_id", "left_semi"), gap_minutes=gap_days * 24 * 60)
+    w = Window.partitionBy("user_id").orderBy("session_start")
+    ordered = periods.select(
+        "user_id", "session_start", F.lag("session_end").over(w).alias("previous_end")
+    ).where(F.col("previous_end").isNotNull())
+    return ordered.groupBy(month_start_date("session_start").alias("month")).agg(
+        F.count(F.lit(1)).alias("reactivations"),
+        F.count_distinct("user_id").alias("reactivated_users"),
+        F.round(F.avg(F.datediff(F.to_date("session_start"), F.to_date("previous_end"))), 2).alias("avg_days_inactive"),
+    )
