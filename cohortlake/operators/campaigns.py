@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.expressions import coalesce_zero, money, money_ratio, normalize_text, rounded_ratio
+from ..functions.expressions import cents, coalesce_zero, money, money_ratio, normalize_text, rounded_ratio
 
 
 def agg_campaign_daily(performance: DataFrame) -> DataFrame:
@@ -249,7 +249,7 @@ def campaign_return_on_spend(
     conversions (the channel rule of the funnel mart).  Each plan start of that
     user is credited at its package price to every campaign id carrying the name;
     spend is the campaign id's lifetime cost.  return_on_spend = revenue / spend
-    (null without spend).
+    to 4 places, computed exactly from cents (null unless spend is positive).
     """
     first_paid = (
         conversions.where((F.col("conversion_type") == "paid") & F.col("user_id").isNotNull() & F.col("campaign_name").isNotNull())
@@ -286,5 +286,5 @@ def campaign_return_on_spend(
         coalesce_zero("starts_12m").alias("starts_12m"),
         revenue.cast("double").alias("revenue"),
         spend_dec.cast("double").alias("spend"),
-        F.when(spend_dec > 0, F.round(revenue / spend_dec, 4).cast("double")).alias("return_on_spend"),
+        rounded_ratio(cents(revenue), cents(spend_dec), 1, 4, zero_when_undefined=False).alias("return_on_spend"),
     )
