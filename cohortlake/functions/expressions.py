@@ -54,6 +54,22 @@ def hour_start(c: ColumnOrName) -> Column:
     return F.to_date(ts).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(ts))
 
 
+def epoch_micros(c: ColumnOrName) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a zone-free timestamp, computed without any time zone."""
+    ts = _col(c)
+    return (
+        F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("bigint") * F.lit(86_400_000_000)
+        + (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("bigint") * F.lit(1_000_000)
+        + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("bigint")
+    )
+
+
+def floor_div(num: Column, den: int) -> Column:
+    """Exact floor division of a bigint column by a positive constant."""
+    d = F.lit(den).cast("bigint")
+    return ((num - F.pmod(num, d)) / d).cast("bigint")
+
+
 def day_diff(end: ColumnOrName, start: ColumnOrName) -> Column:
     """Signed number of calendar days from ``start`` to ``end``; null if either is null."""
     return F.datediff(F.to_date(_col(end)), F.to_date(_col(start))).cast("bigint")

@@ -1,13 +1,21 @@
 """Splitting each user's visits into sessions at gaps of more than 30 minutes.
 
-A per-user window sorted by time would put all of a crawler's visits into one
-task.  Instead the visits are windowed per (user, clock hour): the previous visit
-inside the hour gives most session starts, and a much smaller table with one row
-per (user, active hour) carries the last visit time and the last session start of
-earlier hours across hour boundaries.  Its size per user is bounded by the hours
-of history, not by the number of visits.  Sessions are then aggregated by (user, session
-start) with map-side partial aggregation.  Gaps are compared as zone-free
-timestamp intervals, so the session time zone plays no part.
+Time is cut into buckets exactly one gap long.  Two visits in the same bucket
+are less than a gap apart, so a session can only start at the first visit of a
+bucket: it does when the user's previous active bucket ended more than a gap
+earlier.  That decision needs one row per (user, active bucket), not the visits
+themselves, so no visit is ever sorted or windowed:
+
+1. visits are shuffled once by (user, bucket) and aggregated per (user, bucket,
+   page); a crawler's visits spread over all of its buckets;
+2. per (user, bucket): first and last visit, then a window over each user's
+   buckets (bounded by the length of the history divided by the gap) marks the
+   session starts and carries the current start forward;
+3. the per-page rows take their bucket's session start and are rolled up per
+   (user, session).
+
+Gaps are measured on zone-free timestamps in microseconds, so the session time
+zone plays no part.
 """
 
 from __future__ import annotations
@@ -15,72 +23,56 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.expressions import hour_start
+from ..functions.expressions import epoch_micros, floor_div
 
 DEFAULT_GAP_MINUTES = 30
 
 
-def web_sessions(visits: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) -> DataFrame:
-    """One row per session: user_id, session_start, session_end, visits, distinct_pages, landing_page."""
-    gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(gap_minutes))
-    rows = visits.where(F.col("user_id").isNotNull() & F.col("visit_date").isNotNull()).select(
-        "user_id", "visit_date", "webpages", hour_start("visit_date").alias("bucket")
-    )
-    in_bucket = Window.partitionBy("user_id", "bucket").orderBy("visit_date")
-    with_prev = rows.select("*", F.lag("visit_date").over(in_bucket).alias("prev_in_bucket"))
-
-    # One row per (user, hour): first and last visit time, and the latest session start inside the hour.
-    buckets = with_prev.groupBy("user_id", "bucket").agg(
-        F.min("visit_date").alias("bucket_first"),
-        F.max("visit_date").alias("bucket_last"),
-        F.max(F.when(F.col("visit_date") - F.col("prev_in_bucket") > gap, F.col("visit_date"))).alias("inner_start"),
-    )
-    by_bucket = Window.partitionBy("user_id").orderBy("bucket")
-    earlier = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
-    buckets = buckets.select(
+def session_starts(buckets: DataFrame, gap_micros: int) -> DataFrame:
+    """(user_id, bucket) -> session_start, from each bucket's first and last visit."""
+    w = Window.partitionBy("user_id").orderBy("bucket")
+    gap = F.lit(gap_micros).cast("bigint")
+    marked = buckets.select(
         "user_id",
         "bucket",
         "bucket_first",
-        F.lag("bucket_last").over(by_bucket).alias("prev_bucket_last"),
-        "inner_start",
+        F.when(
+            F.lag("last_us").over(w).isNull() | (F.col("first_us") - F.lag("last_us").over(w) > gap),
+            F.col("bucket_first"),
+        ).alias("starts_here"),
     )
-    # An hour's first visit starts a session unless the previous active hour ended within the gap.
-    buckets = buckets.select(
-        "*",
-        (F.col("prev_bucket_last").isNull() | (F.col("bucket_first") - F.col("prev_bucket_last") > gap)).alias("opens"),
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return marked.select("user_id", "bucket", F.last("starts_here", ignorenulls=True).over(upto).alias("session_start"))
+
+
+def web_sessions(visits: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) -> DataFrame:
+    """One row per session: user_id, session_start, session_end, visits, distinct_pages, landing_page."""
+    gap_micros = gap_minutes * 60 * 1_000_000
+    rows = visits.where(F.col("user_id").isNotNull() & F.col("visit_date").isNotNull()).select(
+        "user_id", "visit_date", "webpages", floor_div(epoch_micros("visit_date"), gap_micros).alias("bucket")
     )
-    buckets = buckets.select(
-        "*",
-        F.coalesce("inner_start", F.when(F.col("opens"), F.col("bucket_first"))).alias("last_start_in_bucket"),
+    # One shuffle by (user, bucket) serves the per-page aggregate, the per-bucket aggregate and
+    # the join back to the session starts; a hot user is spread over all of its buckets.
+    pages = rows.repartition("user_id", "bucket").groupBy("user_id", "bucket", "webpages").agg(
+        F.count(F.lit(1)).alias("n"), F.min("visit_date").alias("first_at"), F.max("visit_date").alias("last_at")
     )
-    buckets = buckets.select(
+    buckets = pages.groupBy("user_id", "bucket").agg(
+        F.min("first_at").alias("bucket_first"), F.max("last_at").alias("bucket_last")
+    ).select(
         "user_id",
         "bucket",
-        "opens",
         "bucket_first",
-        F.last("last_start_in_bucket", ignorenulls=True).over(earlier).alias("carried_start"),
-    )
-
-    joined = with_prev.join(buckets, ["user_id", "bucket"])
-    is_start = F.when(F.col("prev_in_bucket").isNull(), F.col("opens")).otherwise(
-        F.col("visit_date") - F.col("prev_in_bucket") > gap
+        epoch_micros("bucket_first").alias("first_us"),
+        epoch_micros("bucket_last").alias("last_us"),
     )
-    # A range frame takes in every visit at the current time, so rows with equal
-    # times see the same session start whatever order the window put them in.
-    running = in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    marked = joined.select("user_id", "visit_date", "webpages", "bucket", "carried_start", is_start.alias("is_start"))
-    with_session = marked.select(
-        "user_id",
-        "visit_date",
-        "webpages",
-        F.coalesce(
-            F.max(F.when(F.col("is_start"), F.col("visit_date"))).over(running),
-            F.col("carried_start"),
-        ).alias("session_start"),
+    per_page = (
+        pages.join(session_starts(buckets, gap_micros), ["user_id", "bucket"])
+        .groupBy("user_id", "session_start", "webpages")
+        .agg(F.sum("n").alias("n"), F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
     )
-    return with_session.groupBy("user_id", "session_start").agg(
-        F.max("visit_date").alias("session_end"),
-        F.count(F.lit(1)).alias("visits"),
-        F.count_distinct("webpages").alias("distinct_pages"),
-        F.min(F.when(F.col("visit_date") == F.col("session_start"), F.col("webpages"))).alias("landing_page"),
+    return per_page.groupBy("user_id", "session_start").agg(
+        F.max("last_at").alias("session_end"),
+        F.sum("n").alias("visits"),
+        F.count("webpages").alias("distinct_pages"),
+        F.min(F.when(F.col("first_at") == F.col("session_start"), F.col("webpages"))).alias("landing_page"),
     )

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.expressions import day_diff, hour_start, money, normalize_text
+from ..functions.expressions import day_diff, epoch_micros, hour_start, money, normalize_text
 from ..operators.staging import EMAIL_MODELS, stg_campaign_metrics, stg_email_events
 from ..operators.validation import annotate_events
 from ..sources.schemas import RAW_SCHEMAS
@@ -135,13 +135,7 @@ def stream_hourly_page_traffic(spark: SparkSession, landing_dir: str, work_dir:
 
 def utc_instant(ts: str) -> Column:
     """The zone-free timestamp read as a UTC instant, computed without the session time zone."""
-    c = F.col(ts)
-    micros = (
-        F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("bigint") * F.lit(86_400_000_000)
-        + (F.hour(c) * 3600 + F.minute(c) * 60).cast("bigint") * F.lit(1_000_000)
-        + (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("bigint")
-    )
-    return F.timestamp_micros(micros)
+    return F.timestamp_micros(epoch_micros(ts))
 
 
 def stream_hourly_traffic_watermarked(
