@@ -118,3 +118,19 @@ def test_mart_plans_stay_in_the_jvm(spark, sf_small, name):
     plan = Models(RawTables(spark, sf_small))[name]._jdf.queryExecution().executedPlan().toString()
     for forbidden in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert forbidden not in plan, f"{name} plan contains {forbidden}"
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_user_filter_reaches_the_scan(spark, sf_small):
+    plan = _plan(Models(RawTables(spark, sf_small))["stg_users"])
+    # the plan text abbreviates long lists, so check the leading pushed predicates
+    assert "PushedFilters: [IsNotNull(user_bot), IsNotNull(internal_user), Not(EqualTo(user_bot,true))" in plan
+
+
+def test_scans_read_only_the_columns_a_mart_needs(spark, sf_small):
+    plan = _plan(Models(RawTables(spark, sf_small))["mart_campaign_analytics"])
+    assert "ReadSchema: struct<user_id:string,campaign_name:string>" in plan
+    assert "conversion_type" not in plan and "year_month_day:date,impressions" in plan
