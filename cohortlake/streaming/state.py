@@ -7,6 +7,11 @@ replayed after a restart rewrites the same folder instead of appending twice.
 Reading picks, per key, the row of the latest micro-batch.  Together with the
 query's checkpoint (source offsets and aggregation state) this gives results
 that neither lose nor double count rows across stops and restarts.
+
+The log grows with every micro-batch, so ``compact`` writes the current value of
+every key as a snapshot ``upto=<id>``; reading then takes the newest complete
+snapshot plus only the micro-batches after it (partition pruning on ``batch``).
+A snapshot is marked complete by a small marker table written after it.
 """
 
 from __future__ import annotations
@@ -20,15 +25,42 @@ class UpsertLog:
         self.path = path.rstrip("/")
         self.keys = keys
 
+    @property
+    def _snapshots(self) -> str:
+        return f"{self.path}_snapshots"
+
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
 
+    def _latest_snapshot(self, spark: SparkSession) -> int | None:
+        try:
+            marks = spark.read.parquet(f"{self._snapshots}/complete").agg(F.max("upto").alias("upto")).first()
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+                return None
+            raise
+        return None if marks is None or marks.upto is None else int(marks.upto)
+
     def latest(self, spark: SparkSession) -> DataFrame:
         """Current value of every key (each key appears at most once per micro-batch)."""
         log = spark.read.parquet(self.path)
+        upto = self._latest_snapshot(spark)
+        if upto is not None:
+            snapshot = spark.read.parquet(f"{self._snapshots}/upto={upto}").withColumn("batch", F.lit(upto))
+            log = snapshot.unionByName(log.where(F.col("batch") > upto))
         w = Window.partitionBy(*[F.col(k) for k in self.keys]).orderBy(F.col("batch").desc())
         return log.select("*", F.row_number().over(w).alias("_rn")).where("_rn = 1").drop("_rn", "batch")
 
+    def compact(self, spark: SparkSession) -> int | None:
+        """Write the current value of every key as a snapshot; returns the batch id it covers."""
+        upto = spark.read.parquet(self.path).agg(F.max("batch").alias("b")).first().b
+        if upto is None:
+            return None
+        current = self.latest(spark)
+        current.write.mode("overwrite").parquet(f"{self._snapshots}/upto={upto}")
+        spark.createDataFrame([(int(upto),)], "upto bigint").write.mode("append").parquet(f"{self._snapshots}/complete")
+        return int(upto)
+
 
 def run_to_completion(query_builder, checkpoint: str):
     """Start a query over everything available now, wait for it, and return it.

@@ -103,3 +103,25 @@ def test_incremental_mart_equals_full_rebuild_with_replay(spark, odd_dir, work):
     )
     assert _bag(mart.current()) == _bag(full)
     assert os.path.isdir(f"{work}/incremental")
+
+
+def test_compacted_log_reads_the_same_as_the_full_log(spark, odd_dir, work):
+    from cohortlake.streaming.state import UpsertLog
+
+    _land(spark, odd_dir, ["ad_performance"], f"{work}/landing", parts=[0, 1])
+    before = _bag(stream.stream_campaign_daily_metrics(spark, f"{work}/landing", f"{work}/state"))
+    log = UpsertLog(f"{work}/state/campaign_daily_metrics/log", ["campaign_id", "year_month_day"])
+    assert log.compact(spark) is not None
+    compacted = log.latest(spark).select(
+        "campaign_id", "year_month_day", "daily_impressions", "daily_clicks",
+        F.col("cost_dec").cast("double").alias("daily_cost"), "rows",
+    )
+    assert _bag(compacted) == before
+    _land(spark, odd_dir, ["ad_performance"], f"{work}/landing", parts=[2])
+    after = stream.stream_campaign_daily_metrics(spark, f"{work}/landing", f"{work}/state")
+    daily = campaigns.agg_campaign_daily(Models(RawTables(spark, odd_dir))["stg_campaign_performance"])
+    want = daily.select(
+        "campaign_id", "year_month_day", "daily_impressions", "daily_clicks",
+        F.col("daily_cost_dec").cast("double").alias("daily_cost"), "rows",
+    )
+    assert _bag(after) == _bag(want)
