@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import audits, campaigns, email, quality, staging, subscriptions, users, web
+from .operators import audits, campaigns, email, quality, subscriptions, web
 from .operators.subscriptions import DEFAULT_AS_OF, PRICE_12M, PRICE_3M
 from .plans import build
 from .plans.models import Models
