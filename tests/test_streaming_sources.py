@@ -125,3 +125,26 @@ def test_compacted_log_reads_the_same_as_the_full_log(spark, odd_dir, work):
         F.col("daily_cost_dec").cast("double").alias("daily_cost"), "rows",
     )
     assert _bag(after) == _bag(want)
+
+
+def test_watermarked_hours_drop_rows_later_than_the_bound(spark, work):
+    import datetime as dt
+    import time
+
+    from cohortlake.sources.schemas import RAW_SCHEMAS
+
+    T = dt.datetime
+    # made-up visits in three files.  Spark judges lateness against the watermark of the
+    # previous micro-batch: after the second file the 10:00 hour is closed (watermark
+    # 14:05 with a 2-hour bound), so the 10:15 visit of the third file is dropped.
+    files = [
+        [("1", T(2023, 1, 1, 10, 0), "/a"), ("2", T(2023, 1, 1, 10, 30), "/b"), ("3", T(2023, 1, 1, 13, 0), "/c")],
+        [("5", T(2023, 1, 1, 16, 5), "/e")],
+        [("4", T(2023, 1, 1, 10, 15), "/d")],
+    ]
+    landing = f"{work}/landing"
+    for rows in files:
+        spark.createDataFrame(rows, RAW_SCHEMAS["site_visits"]).coalesce(1).write.mode("append").parquet(f"{landing}/site_visits")
+        time.sleep(1.1)  # files are picked up in modification-time order
+    got = {r.hour_start: r.visits for r in stream.stream_hourly_traffic_watermarked(spark, landing, f"{work}/state").collect()}
+    assert got == {T(2023, 1, 1, 10): 2, T(2023, 1, 1, 13): 1}
