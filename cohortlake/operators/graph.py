@@ -1,14 +1,13 @@
-"""Linking user accounts that share an e-mail address or a phone number.
-
-The accounts and their contact keys form a bipartite graph (account -- key).  Its
-connected components are found by min-label propagation: every account starts
-with its own id as label; each round a key takes the least label of its accounts
-and each account the least label of its keys.  A round is two aggregations and
-two many-to-one joins over the (account, key) edges, so a key shared by a very
-large number of accounts is pre-aggregated on the map side and split by adaptive
-execution, never materialised as account pairs.  Labels are checkpointed every
-round to the session's checkpoint folder to keep the lineage short, and the loop
-stops when a round changes no label (a scalar count per round).
+"""Connected components, and user accounts linked by a shared e-mail address or phone number.
+
+Components are found by star contraction: every node is connected to the least node
+around it, first by its greater neighbours, then by its lesser ones, until every component
+is one star around its least node.  The number of rounds grows with the logarithm of the
+longest chain.  Each round is checkpointed to the session's shared checkpoint folder.
+
+Accounts are not paired with each other: each is linked to the least account that has the
+same e-mail address or phone number, so a key shared by very many accounts costs one link
+for each of them.
 """
 
 from __future__ import annotations
@@ -18,10 +17,41 @@ from pyspark.sql import functions as F
 
 from ..sources.sinks import checkpoint_root
 
-MAX_ROUNDS = 100
 
+def _least_neighbours(links: DataFrame) -> DataFrame:
+    """(node, least) for (node, other) rows, stored so that a join with them can split a hot node."""
+    return links.groupBy("node").agg(F.min("other").alias("least")).checkpoint()
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, component) of every node in ``links`` (node, other); the component's name is its least node.
+
+    Null nodes link nothing.  Nodes linked only with themselves are a component each.
+    """
+    checkpoint_root(links.sparkSession)
+    known = links.where("node is not null and other is not null").select("node", "other")
+    alone = known.where("node = other").select("node").distinct()
+    stars = known.where("node != other").select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")).distinct().checkpoint()
+    before = None
+    while True:
+        state = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "other") % 1_000_003)).first()
+        if state == before:
+            break
+        before = state
+        both = stars.unionByName(stars.select(F.col("other").alias("node"), F.col("node").alias("other")))
+        least = _least_neighbours(both).select("node", F.least("node", "least").alias("least"))
+        # Greater neighbours of a node move to the least node around it ...
+        moved = both.where("other > node").join(least, "node").select(F.col("other").alias("node"), F.col("least").alias("other")).distinct().checkpoint()
+        # ... and so do the lesser ones, and the node itself.
+        least = _least_neighbours(moved)
+        lesser = moved.join(least, "node").where("other != least").select(F.col("other").alias("node"), F.col("least").alias("other"))
+        stars = lesser.unionByName(least.select("node", F.col("least").alias("other"))).distinct().checkpoint()
+    centres = stars.select(F.col("other").alias("node")).unionByName(alone).distinct()
+    inner = centres.join(stars, "node", "left_anti").select("node", F.col("node").alias("component"))
+    return stars.select("node", F.col("other").alias("component")).unionByName(inner)
 
-def contact_edges(members: DataFrame) -> DataFrame:
+
+def contact_keys(members: DataFrame) -> DataFrame:
     """Distinct (user_id, key) pairs: normalised e-mail (outer white space trimmed, lower-cased) or phone."""
     email = F.lower(F.regexp_replace("email", r"^\s+|\s+$", ""))
     by_email = members.select("user_id", F.concat(F.lit("e:"), email).alias("key")).where(
@@ -33,30 +63,12 @@ def contact_edges(members: DataFrame) -> DataFrame:
     return by_email.unionByName(by_phone).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(user_id, label) where label is the least user_id of the account's component."""
-    checkpoint_root(edges.sparkSession)
-    labels = edges.select("user_id").distinct().select("user_id", F.col("user_id").alias("label"))
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        key_labels = edges.join(labels, "user_id").groupBy("key").agg(F.min("label").alias("key_label"))
-        proposed = edges.join(key_labels, "key").groupBy("user_id").agg(F.min("key_label").alias("proposed"))
-        updated = labels.join(proposed, "user_id", "left").select(
-            "user_id", F.least("label", F.coalesce("proposed", "label")).alias("label"), F.col("label").alias("_old")
-        )
-        updated = updated.checkpoint(eager=True)
-        changed = updated.where(F.col("label") != F.col("_old")).count()
-        labels = updated.select("user_id", "label")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-
-
 def duplicate_account_groups(members: DataFrame) -> DataFrame:
     """Ids in a linked group of at least two ids, with the group's least id and size."""
-    labels = connected_components(contact_edges(members))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return (
-        labels.join(sizes.where(F.col("group_size") >= 2), "label")
-        .select("user_id", F.col("label").alias("group_id"), "group_size")
-    )
+    checkpoint_root(members.sparkSession)
+    keys = contact_keys(members).checkpoint()
+    first = keys.groupBy("key").agg(F.min("user_id").alias("other")).checkpoint()
+    links = keys.join(first, "key").where("user_id != other").select(F.col("user_id").alias("node"), "other")
+    groups = connected_components(links)
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return groups.join(sizes, "component").select(F.col("node").alias("user_id"), F.col("component").alias("group_id"), "group_size")
