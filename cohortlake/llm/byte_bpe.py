@@ -179,3 +179,11 @@ def digests(docs: DataFrame, ranks_path: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def encoded_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """(doc_id, lang, source, n_tokens, ids, is_exact): token ids, and whether they decode to the text's own bytes."""
+    sized = docs.select("doc_id", "lang", "source", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"), "text")
+    decoded = decode(encode(sized, ["doc_id", "lang", "source", "digest"], ranks_path), ranks_path)
+    is_exact = (F.sha2("decoded", 256) == F.col("row.digest")).alias("is_exact")
+    return decoded.select("row.doc_id", "row.lang", "row.source", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", is_exact)

@@ -62,7 +62,10 @@ def bucket_counts(docs: DataFrame) -> np.ndarray:
 
 def log_ratios(target: np.ndarray, raw: np.ndarray, smoothing: float = 1.0) -> np.ndarray:
     """Log of how much likelier a bucket is under the target model than under the raw one."""
-    share = lambda counts: (counts + smoothing) / (counts.sum() + smoothing * len(counts))
+
+    def share(counts: np.ndarray) -> np.ndarray:
+        return (counts + smoothing) / (counts.sum() + smoothing * len(counts))
+
     return np.log(share(target)) - np.log(share(raw))
 
 

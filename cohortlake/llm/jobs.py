@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import byte_bpe, conversations, decontamination, importance, language, quality_rules, sharding, token_counts, toxicity
+from . import byte_bpe, conversations, decontamination, importance, language, quality_rules, sharding, similar_documents, token_counts, toxicity
 
 
 def read_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -28,6 +28,11 @@ def token_id_digests(spark: SparkSession, source_dir: str) -> DataFrame:
     return byte_bpe.digests(read_table(spark, source_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
+def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with the least id of the group of near copies that it belongs to."""
+    return similar_documents.similar_documents(read_table(spark, source_dir, "documents"))
+
+
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's place in one of 16 equally long shards."""
     return sharding.assign_shards(read_table(spark, source_dir, "documents"), 16)

@@ -106,23 +106,25 @@ def context_evidence(guesses: DataFrame, size: int, strength: float) -> DataFram
     )
     parents = _shares(counts("parent"), ["parent"], overall, strength, "above")
     hosts = _shares(counts("parent", "host"), ["parent", "host"], parents, strength, "prior")
-    # How likely a language's texts have this suffix, or declare this language, up to a factor that all languages share.
-    likelihood = lambda shares: F.zip_with(shares, "above", lambda share, p: share / p)
-    suffixes = _shares(counts("suffix"), ["suffix"], overall, strength, "by_suffix").crossJoin(F.broadcast(overall)).select("suffix", likelihood("by_suffix").alias("by_suffix"))
-    declared = _shares(counts("declared"), ["declared"], overall, strength, "by_declared").crossJoin(F.broadcast(overall)).select("declared", likelihood("by_declared").alias("by_declared"))
-    none = lambda column, factor: F.when(F.col(column) == "", F.transform(even, lambda _: F.lit(1.0))).otherwise(F.col(factor))
+
+    def likelihoods(key: str) -> DataFrame:
+        """How likely a language's texts have this value, up to a factor that all languages share; 1 where it is missing."""
+        shares = _shares(counts(key), [key], overall, strength, "share").crossJoin(F.broadcast(overall))
+        ratio = F.when(F.col(key) == "", F.transform(even, lambda _: F.lit(1.0))).otherwise(F.zip_with("share", "above", lambda share, p: share / p))
+        return shares.select(key, ratio.alias(f"by_{key}"))
+
     return (
         guesses.select("declared", "host", "parent", "suffix")
         .distinct()
         .join(hosts, ["parent", "host"])
-        .join(suffixes, "suffix")
-        .join(declared, "declared")
+        .join(likelihoods("suffix"), "suffix")
+        .join(likelihoods("declared"), "declared")
         .select(
             "declared",
             "host",
             F.zip_with(
-                F.zip_with("prior", none("suffix", "by_suffix"), lambda a, b: F.log(a) + F.log(b)),
-                none("declared", "by_declared"),
+                F.zip_with("prior", "by_suffix", lambda a, b: F.log(a) + F.log(b)),
+                "by_declared",
                 lambda a, b: a + F.log(b),
             ).alias("context"),
         )
