@@ -9,9 +9,10 @@ where one would do, so the prefix is extended until even the greatest possible n
 differences leaves one signature that both documents have.  Pairs are formed inside small
 classes of shingles only, which keeps their number in proportion to the text.
 
-Documents that share a signature are verified on their whole sets.  A group is never
-expanded into all its pairs: its members are compared with one leader, links are merged
-into components, and only what is still apart is compared again, until no pair is left.
+Documents that share a signature meet in a block, where they are compared on their whole
+sets.  A block gives the links that connect its documents, never all pairs.  Large blocks
+are dealt into parts of bounded size; only documents that are then still apart from the
+block's largest component are compared with its other parts.
 
 Words are runs of characters other than ASCII white space, with A-Z in lower case.  A text
 with fewer than five words has its whole sequence as its only shingle.  Null, empty and
@@ -22,6 +23,7 @@ get no component; rows that repeat an id are separate texts, named alike.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -171,55 +173,79 @@ def find_signatures(described: DataFrame, sizes: DataFrame) -> DataFrame:
     return write_once(signed.select(F.explode("signatures").alias("signature"), "row.node"), "signatures")
 
 
-def whole_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """(node, shingles) for each of ``nodes`` (node, doc_id), read from the documents again."""
-
-    def describe(texts: pa.Array) -> list[pa.Array]:
+def linked(names: np.ndarray, sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
+    """Pairs of names that connect all similar sets, compared through an index of their shingles."""
+    sizes = np.array(list(map(len, sets)))
+    _, place = np.unique(np.concatenate(sets), return_inverse=True)
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    by_shingle = owner[np.argsort(place, kind="stable")]
+    ends = np.cumsum(np.bincount(place))
+    starts = np.concatenate([[0], ends[:-1]])
+    label = np.arange(len(sets))
+    for one, shingles in enumerate(np.split(place, np.cumsum(sizes)[:-1])):
+        n = ends[shingles] - starts[shingles]
+        at = np.repeat(starts[shingles] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        common = np.bincount(by_shingle[at], minlength=len(sets))
+        similar = np.flatnonzero(100 * common >= PERCENT * (sizes + sizes[one] - common))
+        for other in np.unique(label[similar]).tolist():
+            if other != label[one]:
+                yield int(names[one]), int(names[other])
+                label[label == other] = label[one]
+
+
+def link_blocks(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """(node, other) links between similar sets of the same block; ``places`` has (doc_id, node, blocks)."""
+
+    def read(texts: pa.Array) -> list[pa.Array]:
         sets = shingle_sets(texts)
         return [pa.array(map(set_name, sets), pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))]
 
+    def compare(table: pa.Table) -> pa.Table:
+        names, first = np.unique(table.column("node").to_numpy(), return_index=True)
+        shingles = table.column("shingles").to_numpy()
+        found = list(linked(names, [shingles[i] for i in first]))
+        return pa.table({"node": pa.array([f[0] for f in found], pa.int64()), "other": pa.array([f[1] for f in found], pa.int64())})
+
     fields = [StructField("name", LongType()), StructField("shingles", ArrayType(LongType()))]
-    read = append_columns(docs.select("doc_id", "text").join(nodes, "doc_id"), ["node"], [F.col("text")], fields, describe)
-    return write_once(read.where("name = row.node").select("row.node", "shingles").dropDuplicates(["node"]), "whole-sets")
-
-
-def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the distinct ``pairs`` (node, other) whose whole sets are similar."""
-    other = sets.select(F.col("node").alias("other"), F.col("shingles").alias("others"))
-    common, total = F.size(F.array_intersect("shingles", "others")), F.size("shingles") + F.size("others")
-    return pairs.join(sets, "node").join(other, "other").where(100 * common >= PERCENT * (total - common)).select("node", "other")
-
-
-def link_components(signed: DataFrame, sets: DataFrame) -> DataFrame:
-    """(node, component) of the ``sets`` that are linked, found among those with a common signature."""
-    labels = signed.select("node").distinct().select("node", F.col("node").alias("component"))
-    turn, merged = 0, True
-    while True:
-        rows = signed.join(labels, "node")
-        groups = rows.groupBy("signature", "component").agg(F.count(F.lit(1)).alias("n"))
-        groups = groups.groupBy("signature").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("squares"), F.max_by("component", "n").alias("largest"))
-        apart = write_once(rows.join(groups.where("n * n > squares"), "signature"), "apart")
-        size, candidates = apart.agg(F.count(F.lit(1)), F.sum((F.col("n") - F.col("squares") / F.col("n")) / 2)).first()
-        if not size:
-            return labels
-        last = not merged or candidates <= 4 * size
-        if last:  # few pairs are left, or leaders no longer help: compare each of them
-            rest = apart.where("component != largest").select("signature", "node", "component")
-            others = apart.select("signature", F.col("node").alias("other"), F.col("component").alias("around"), "largest")
-            met = rest.join(others, "signature").where("component != around and (around = largest or node < other)")
-        else:
-            order = F.struct(F.xxhash64(F.lit(turn), "node"), "node", "component")
-            leaders = write_once(apart.groupBy("signature").agg(F.min(order).alias("leader")).select("signature", F.col("leader.node").alias("other"), F.col("leader.component").alias("around")), "leaders")
-            met = apart.join(leaders, "signature").where("component != around")
-        links = write_once(similar(met.select("node", "other").distinct(), sets), "links")
-        ends = links.join(labels, "node").select("other", F.col("component").alias("a")).join(labels.withColumnRenamed("node", "other"), "other")
-        joined = connected_components(ends.select(F.col("a").alias("node"), F.col("component").alias("other")))
-        merged = not joined.isEmpty()
-        new = joined.select(F.col("node").alias("component"), F.col("component").alias("new"))
-        labels = write_once(labels.join(new, "component", "left").select("node", F.coalesce("new", "component").alias("component")), "labels")
-        if last:
-            return labels
-        turn += 1
+    sets = append_columns(docs.select("doc_id", "text").join(places, "doc_id"), ["node", "blocks"], [F.col("text")], fields, read)
+    dealt = sets.where("name = row.node").select("row.node", F.explode("row.blocks").alias("block"), "shingles")
+    return write_once(dealt.groupBy("block").applyInArrow(compare, "node long, other long"), "links")
+
+
+def deal_blocks(signed: DataFrame, nodes: DataFrame, most_shingles: int) -> DataFrame:
+    """(leader, parts, node, doc_id, part, everywhere): which nodes to compare with which.
+
+    All nodes with a common signature meet at its leader, the first of them in hash order.
+    What meets at one leader is dealt into parts of about ``most_shingles``; the first
+    nodes in hash order are in every part, so that the parts' components hang together.
+    """
+    order = F.xxhash64("node")
+    leaders = write_once(signed.groupBy("signature").agg(F.min_by("node", order).alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "leaders")
+    met = write_once(signed.join(leaders, "signature").select("leader", "node").distinct().join(nodes, "node"), "met")
+    parts = met.groupBy("leader").agg(F.ceil(F.sum("n_shingles") / most_shingles).cast("int").alias("parts"), F.count(F.lit(1)).alias("n"))
+    dealt = met.join(write_once(parts, "parts"), "leader")
+    first = F.pmod(order, F.lit(1 << 20)) * F.col("n") < 50 * (1 << 20)
+    return dealt.select("leader", "parts", "node", "doc_id", F.pmod(F.xxhash64("node", F.lit(1)), "parts").cast("int").alias("part"), first.alias("everywhere"))
+
+
+def link_components(docs: DataFrame, signed: DataFrame, nodes: DataFrame, most_shingles: int = 4_000_000) -> DataFrame:
+    """(node, component) of the ``nodes`` that are linked, found among those with a common signature."""
+
+    def places(rows: DataFrame) -> DataFrame:
+        parts = F.when(F.col("everywhere"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("part"))
+        return rows.groupBy("doc_id", "node").agg(F.flatten(F.collect_list(F.transform(parts, lambda part: F.xxhash64("leader", part)))).alias("blocks"))
+
+    dealt = write_once(deal_blocks(signed, nodes, most_shingles), "blocks")
+    links = link_blocks(docs, places(dealt))
+    components = write_once(connected_components(links), "components")
+    # Blocks in one part are done.  In the others, whatever is not in the largest component is compared with every part.
+    split = dealt.where("parts > 1").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    sizes = split.groupBy("leader", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("leader").agg(F.max_by("component", "n").alias("largest"), F.count(F.lit(1)).alias("components"))
+    apart = write_once(split.join(sizes.where("components > 1"), "leader").withColumn("everywhere", F.expr("component != largest")), "apart")
+    if apart.isEmpty():
+        return components
+    more = link_blocks(docs, places(apart))
+    return connected_components(more.unionByName(components.select("node", F.col("component").alias("other"))))
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -227,8 +253,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     described = write_once(describe_sets(docs), "shingles")
     nodes = write_once(described.where("node is not null and doc_id is not null").groupBy("node", "n_shingles").agg(F.min("doc_id").alias("doc_id")), "sets")
     signed = find_signatures(described, nodes.select("node", "n_shingles"))
-    sets = whole_sets(docs, nodes.select("node", "doc_id").join(signed.select("node").distinct(), "node"))
-    components = link_components(signed, sets)
+    components = link_components(docs, signed, nodes)
     named = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     found = write_once(named.join(least, "component").select("node", "component_id"), "components")

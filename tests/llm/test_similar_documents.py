@@ -41,9 +41,11 @@ def edited(words, rng, changes):
     return words
 
 
-@pytest.mark.parametrize("rare", [100, 3])
-def test_components_equal_those_of_all_pairs(spark, monkeypatch, rare):
-    monkeypatch.setattr(sd, "RARE", rare)  # with 3, groups of copies are found by pairs of frequent shingles
+@pytest.mark.parametrize(("rare", "most_shingles"), [(100, 4_000_000), (3, 300)])
+def test_components_equal_those_of_all_pairs(spark, monkeypatch, rare, most_shingles):
+    # The second case finds groups of copies by pairs of frequent shingles, and compares them in parts.
+    monkeypatch.setattr(sd, "RARE", rare)
+    monkeypatch.setattr(sd.link_components, "__defaults__", (most_shingles,))
     rng = random.Random(5)
     passage = [f"p{i}" for i in range(60)]
     texts = []
