@@ -10,7 +10,7 @@ six-digit intermediate scale can round twice.  Money is held in cents.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -133,3 +133,18 @@ def money_ratio(amount: ColumnOrName, den: ColumnOrName, zero_when_undefined: bo
 
 def money_to_double(c: ColumnOrName) -> Column:
     return _col(c).cast("double")
+
+
+#: Into how many parts the rows of one user are dealt when joined with a table of one row per user.
+USER_PARTS = 16
+
+
+def join_per_user(events: DataFrame, per_user: DataFrame, how: str = "inner") -> DataFrame:
+    """Join many events with one row per ``user_id``, dealing each user's events over several tasks.
+
+    A crawler can hold a tenth of all visits.  Its events are split by a hash of the
+    whole event, and the far smaller per-user side is repeated for every part.
+    """
+    dealt = events.withColumn("_part", F.pmod(F.xxhash64(*events.columns), F.lit(USER_PARTS)).cast("int"))
+    repeated = per_user.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(USER_PARTS - 1))))
+    return dealt.join(repeated, ["user_id", "_part"], how).drop("_part")

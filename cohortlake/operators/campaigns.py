@@ -248,7 +248,8 @@ def campaign_return_on_spend(
     A real user is attributed to the least campaign name among their exactly-paid
     conversions (the channel rule of the funnel mart).  Each plan start of that
     user is credited at its package price to every campaign id carrying the name;
-    spend is the campaign id's lifetime cost.  return_on_spend = revenue / spend
+    spend is the campaign id's lifetime cost.  paying_users counts users with at
+    least one plan start.  return_on_spend = revenue / spend
     to 4 places, computed exactly from cents (null unless spend is positive).
     """
     first_paid = (
@@ -266,7 +267,7 @@ def campaign_return_on_spend(
         first_paid.join(plans, "user_id", "inner")
         .groupBy("campaign_name")
         .agg(
-            F.count(F.lit(1)).alias("paying_users"),
+            F.count_if(F.col("has_3m") + F.col("has_12m") > 0).alias("paying_users"),
             F.sum("has_3m").alias("starts_3m"),
             F.sum("has_12m").alias("starts_12m"),
         )

@@ -8,8 +8,8 @@ unaggregated:
 * the first visit is a ``min`` over a (time, page) struct instead of a window
   sorted per user;
 * visits are joined to one row per user (signup time, copies, or conversion
-  count), never to a many-to-many partner, so adaptive execution can split a
-  skewed partition of the visit side;
+  count), never to a many-to-many partner, with each user's visits dealt over
+  several tasks (``join_per_user``) or counted per page before the join;
 * the visit-conversion fan-out is weighted (``greatest(n, 1)``) or replicated
   after a many-to-one join, not produced by joining two event tables.
 """
@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.expressions import coalesce_zero, day_diff, hour_start, month_start_date, month_start_ts, percentage
+from ..functions.expressions import coalesce_zero, day_diff, hour_start, join_per_user, month_start_date, month_start_ts, percentage
 
 
 def _first_visit_struct() -> Column:
@@ -60,7 +60,7 @@ def agg_user_visit_summary(visits: DataFrame) -> DataFrame:
 
 def join_visits_before_signup(visits: DataFrame, users: DataFrame) -> DataFrame:
     """Visits of staged users made at or before the signup time (inclusive, full timestamps)."""
-    return visits.join(user_signups(users), "user_id", "inner").where(F.col("visit_date") <= F.col("signup_at"))
+    return join_per_user(visits, user_signups(users)).where(F.col("visit_date") <= F.col("signup_at"))
 
 
 def visits_before_signup(users: DataFrame, visits: DataFrame) -> DataFrame:
@@ -102,7 +102,7 @@ def mart_web_behavior(users: DataFrame, visits: DataFrame) -> DataFrame:
     joined visits.
     """
     signups = user_signups(users)
-    v = visits.where(F.col("user_id").isNotNull()).join(signups, "user_id", "inner")
+    v = join_per_user(visits.where(F.col("user_id").isNotNull()), signups)
     before = F.col("visit_date") <= F.col("signup_at")
     agg = v.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("total_visits"),
@@ -149,7 +149,7 @@ def visit_conversion_flags(visits: DataFrame, conversions: DataFrame) -> DataFra
     Visits are joined to one conversion count per user (many-to-one) and then
     replicated ``n`` times, which equals the many-to-many join row for row.
     """
-    joined = visits.join(conversion_counts(conversions), "user_id", "left")
+    joined = join_per_user(visits, conversion_counts(conversions), "left")
     n = F.coalesce(F.col("n_conv"), F.lit(0))
     return joined.select(
         "user_id",
@@ -168,12 +168,13 @@ def webpage_metrics(visits: DataFrame, conversions: DataFrame) -> DataFrame:
     A visit of a user with n conversions stands for max(n, 1) rows of the fan-out,
     n of them converting; distinct visitors are those of the plain visits.
     """
-    joined = visits.join(conversion_counts(conversions), "user_id", "left")
+    per_page_and_user = visits.groupBy("webpages", "user_id").agg(F.count(F.lit(1)).alias("n_visits"))
+    joined = per_page_and_user.join(conversion_counts(conversions), "user_id", "left")
     n = F.coalesce(F.col("n_conv"), F.lit(0)).cast("bigint")
     agg = joined.groupBy("webpages").agg(
-        F.sum(F.greatest(n, F.lit(1).cast("bigint"))).alias("total_visits"),
-        F.count_distinct("user_id").alias("unique_visitors"),
-        F.sum(n).alias("converting_visits"),
+        F.sum(F.col("n_visits") * F.greatest(n, F.lit(1).cast("bigint"))).alias("total_visits"),
+        F.count("user_id").alias("unique_visitors"),
+        F.sum(F.col("n_visits") * n).alias("converting_visits"),
     )
     return agg.select(
         "webpages",

@@ -1,9 +1,10 @@
 """Publishing results: session views for staged layers, stored tables for marts.
 
 Stored tables are external Parquet tables under the session's warehouse folder
-(``spark.sql.warehouse.dir``), one database per layer.  A store writes the whole
-result and then registers it, so a rerun after a failed run replaces the table
-completely.  Work folders that must survive a lost executor (checkpoints,
+(``spark.sql.warehouse.dir``), one database per layer.  Every store writes a new
+version into a folder of its own and then points the table at it.  Readers of an
+earlier version are not disturbed, and a failed write leaves that version in place.
+Earlier versions are kept; a warehouse's own retention job may remove them.  Work folders that must survive a lost executor (checkpoints,
 streaming progress) live under ``spark.checkpoint.dir``, the shared folder the
 cluster names; only when the session sets none is a folder under the warehouse
 used instead.
@@ -70,21 +71,26 @@ def table_location(spark: SparkSession, layer: str, name: str, root: str | None
     return f"{(root or warehouse_root(spark)).rstrip('/')}/{layer}/{name}"
 
 
-def store_table(df: DataFrame, layer: str, name: str, root: str | None = None, partition_by: list[str] | None = None) -> DataFrame:
-    """Store ``df`` as table ``layer.name``, replacing any earlier version.
+def store_table(df: DataFrame, layer: str, name: str, root: str | None = None) -> DataFrame:
+    """Store ``df`` as the new version of table ``layer.name``.
 
-    The table is external Parquet at ``<root>/<layer>/<name>``.  Returns the stored
-    table, read back, so callers see exactly what was written.
+    The version is external Parquet in a new folder under ``<root>/<layer>/<name>``.
+    Returns what was written, read from that folder, so that the result stays
+    readable after later stores.
     """
     spark = df.sparkSession
-    location = table_location(spark, layer, name, root)
+    location = f"{table_location(spark, layer, name, root)}/{uuid.uuid4().hex}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(layer)}")
-    writer = df.write.mode("overwrite").format("parquet").option("path", location)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(f"{_quote(layer)}.{_quote(name)}")
-    spark.catalog.refreshTable(f"{layer}.{name}")
-    return spark.table(f"{_quote(layer)}.{_quote(name)}")
+    df.write.parquet(location)
+    written = spark.read.parquet(location)
+    table = f"{_quote(layer)}.{_quote(name)}"
+    if spark.catalog.tableExists(table) and spark.table(table).schema != written.schema:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+    columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in written.schema)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet LOCATION '{location}'")
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+    spark.catalog.refreshTable(table)
+    return written
 
 
 def read_table(spark: SparkSession, layer: str, name: str) -> DataFrame:
