@@ -114,34 +114,29 @@ class ExampleIndex:
         weight = np.concatenate([e[3] for e in examples]) if examples else np.empty(0)
         order = np.lexsort((example, term))
         self.example, self.weight = example[order], weight[order]
-        self.first = np.searchsorted(term[order], np.arange(n_terms + 1))
         self.n_blocks = -(-len(examples) // BLOCK)
+        cell = term[order] * self.n_blocks + self.example // BLOCK
+        self.first = np.searchsorted(cell, np.arange(n_terms * self.n_blocks + 1))  # of each term in each block
         self.block_max = np.zeros((n_terms, self.n_blocks), np.float32)
         np.maximum.at(self.block_max, (term, example // BLOCK), np.nextafter(weight.astype(np.float32), np.float32(2)))
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` examples with the greatest cosine above 0, ties by place, and their cosines."""
         bounds = weights @ self.block_max[terms]
+        order = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds > 0)]
         best, cosines = np.empty(0, np.int64), np.empty(0)
-        order = np.argsort(-bounds, kind="stable")
-        step = 4
-        for i in range(0, len(order), step):
-            blocks = order[i : i + step]
-            if bounds[blocks[0]] <= 0 or len(best) == k and bounds[blocks[0]] < cosines[-1]:
-                break
-            scores = np.zeros((len(blocks), BLOCK))
-            for term, weight in zip(terms, weights, strict=True):
-                a, b = self.first[term], self.first[term + 1]
-                postings = self.example[a:b]
-                for row, block in enumerate(blocks):
-                    if self.block_max[term, block]:
-                        x, y = np.searchsorted(postings, (block * BLOCK, (block + 1) * BLOCK))
-                        scores[row, postings[x:y] - block * BLOCK] += weight * self.weight[a + x : a + y]
-            found = np.flatnonzero(scores.ravel() > 0)
-            best = np.concatenate([best, blocks[found // BLOCK] * BLOCK + found % BLOCK])
-            cosines = np.concatenate([cosines, scores.ravel()[found]])
+        done, step = 0, 8
+        while done < len(order) and (len(best) < k or bounds[order[done]] >= cosines[-1]):
+            cells = (terms[:, None] * self.n_blocks + order[done : done + step]).ravel()
+            n = self.first[cells + 1] - self.first[cells]
+            postings = np.repeat(self.first[cells] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            share = np.repeat(np.repeat(weights, len(cells) // len(terms)), n) * self.weight[postings]
+            scores = np.bincount(self.example[postings], share, minlength=len(self.ids))
+            found = np.flatnonzero(scores >= (cosines[-1] if len(best) == k else np.finfo(float).tiny))
+            best, cosines = np.concatenate([best, found]), np.concatenate([cosines, scores[found]])
             top = np.lexsort((best, -cosines))[:k]
             best, cosines = best[top], cosines[top]
+            done, step = done + step, 2 * step
         return best, cosines
 
 
