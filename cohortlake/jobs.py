@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import audits, campaigns, email, quality, subscriptions, web
+from .operators import audits, campaigns, email, journeys, quality, subscriptions, web
 from .operators.subscriptions import DEFAULT_AS_OF, PRICE_12M, PRICE_3M
 from .plans import build
 from .plans.models import Models
@@ -428,3 +428,43 @@ def email_send_hour_open_rates(spark: SparkSession, source_dir: str) -> DataFram
     """Open rate of campaigns by weekday and hour of their first send to each real user."""
     m = _models(spark, source_dir)
     return email.email_send_hour_open_rates(m["stg_users"], m["int_email_funnel"])
+
+
+def campaign_attribution_windows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per campaign id and metrics day: conversions within the seven days after it."""
+    m = _models(spark, source_dir)
+    return campaigns.campaign_attribution_windows(m["stg_campaigns"], m["stg_campaign_performance"], m["stg_conversions"])
+
+
+def campaign_spend_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Campaign days whose cost or clicks are far from those of the 28 days before, to catch feed errors."""
+    return campaigns.campaign_spend_anomalies(_models(spark, source_dir)["stg_campaign_performance"])
+
+
+def trial_conversion_by_channel_and_landing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of trial users who buy the 3-month plan, per acquisition channel and first page."""
+    m = _models(spark, source_dir)
+    return journeys.trial_conversion_by_channel_and_landing(m["stg_users"], m["stg_conversions"], m["stg_visits"])
+
+
+def page_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where real users go next from each page, and where they leave."""
+    m = _models(spark, source_dir)
+    return journeys.page_transitions(m["stg_users"], m["stg_visits"])
+
+
+def visit_retention_by_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per signup month: share of users who still visit the site in each later month."""
+    m = _models(spark, source_dir)
+    return journeys.visit_retention_by_cohort(m["stg_users"], m["stg_visits"])
+
+
+def plan_expiry_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month of ending 3-month plans: users who took the yearly plan in time, later or never."""
+    return journeys.plan_expiry_outcomes(_models(spark, source_dir)["stg_users"], DEFAULT_AS_OF)
+
+
+def multi_touch_plan_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Plan revenue split over the campaign conversions and email clicks that came before each purchase."""
+    m = _models(spark, source_dir)
+    return journeys.multi_touch_plan_revenue(m["stg_users"], m["stg_conversions"], m["stg_email_clicked"], PRICE_3M, PRICE_12M)

@@ -10,7 +10,7 @@ broadcast is forced and adaptive execution picks the join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.expressions import cents, coalesce_zero, money, money_ratio, normalize_text, rounded_ratio
@@ -289,3 +289,56 @@ def campaign_return_on_spend(
         spend_dec.cast("double").alias("spend"),
         rounded_ratio(cents(revenue), cents(spend_dec), 1, 4, zero_when_undefined=False).alias("return_on_spend"),
     )
+
+
+def campaign_attribution_windows(campaigns: DataFrame, performance: DataFrame, conversions: DataFrame, days: int = 7) -> DataFrame:
+    """Per campaign id and metrics day: conversions that follow within ``days`` days and before the next metrics day.
+
+    Each metrics day is spread over the days it answers for, at most ``days`` + 1, so
+    conversions counted per name, day and user meet it in a plain join.
+    """
+    ids = campaigns.where(F.col("campaign_id").isNotNull()).groupBy("campaign_id").agg(F.min("campaign_name").alias("campaign_name"))
+    active = performance.where(F.col("year_month_day").isNotNull()).select("campaign_id", "year_month_day").distinct().join(ids, "campaign_id")
+    following = F.lead("year_month_day").over(Window.partitionBy("campaign_id").orderBy("year_month_day"))
+    last = F.least(F.date_add("year_month_day", days), F.date_sub(following, 1))  # a missing next day is left out
+    answered = active.withColumn("last", last).withColumn("day", F.explode(F.sequence("year_month_day", "last")))
+    converted = (
+        filter_attributed_conversions(conversions)
+        .groupBy(normalize_text("campaign_name").alias("campaign_name"), F.to_date("signup_date").alias("day"), "user_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return (
+        answered.join(converted, ["campaign_name", "day"], "left")
+        .groupBy("campaign_id", "campaign_name", "year_month_day")
+        .agg(coalesce_zero(F.sum("n")).alias("conversions"), F.count_distinct("user_id").alias("unique_users_converted"))
+    )
+
+
+def campaign_spend_anomalies(performance: DataFrame, days: int = 28) -> DataFrame:
+    """Campaign days whose cost or clicks lie more than three deviations from the mean of the ``days`` days before.
+
+    Days without rows count as 0.  The test is made on whole cents and clicks in exact
+    arithmetic: with sum s and sum of squares q of n values, x is that far off if
+    (n - 1) (n x - s)^2 > 9 n (n q - s^2).
+    """
+    before = Window.partitionBy("campaign_id").orderBy("year_month_day").rowsBetween(-days, -1)
+    whole = "decimal(18,0)"
+    filled = campaign_daily_filled(performance).select(
+        "campaign_id", "year_month_day", "cost", "clicks", cents(money("cost")).cast(whole).alias("x_cost"), F.col("clicks").cast(whole).alias("x_clicks")
+    )
+    sums = [f(F.col(f"x_{name}")).over(before).alias(f"{at}_{name}") for name in ("cost", "clicks") for at, f in (("s", F.sum), ("q", lambda x: F.sum(x * x)))]
+    judged = filled.select("*", F.count(F.lit(1)).over(before).alias("n"), *sums).where(F.col("n") == days)
+
+    def results(name: str, unit: int) -> list:
+        x, s, q = (F.col(f"{part}_{name}").cast("decimal(38,0)") for part in "xsq")
+        off, spread = days * x - s, days * q - s * s
+        return [
+            (s.cast("double") / (days * unit)).alias(f"mean_{name}"),
+            (F.sqrt(spread.cast("double") / (days * (days - 1))) / unit).alias(f"sd_{name}"),
+            ((days - 1) * off * off > 9 * days * spread).alias(f"{name}_anomaly"),
+        ]
+
+    found = judged.select("*", *results("cost", 100), *results("clicks", 1)).where("cost_anomaly or clicks_anomaly")
+    return found.select(
+        "campaign_id", "year_month_day", "cost", "mean_cost", "sd_cost", "clicks", "mean_clicks", "sd_clicks", "cost_anomaly", "clicks_anomaly"
+    )
