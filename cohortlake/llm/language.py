@@ -10,8 +10,9 @@
 The first guess for every text comes from its words alone; grouped counts of these guesses
 give the other three.  All are multiplied into a posterior.  A text is rejected if no known
 language is likelier than none.  Null texts and null evidence count as no evidence; a
-document without any letter is rejected.  Known languages are those that at least
-``least_share`` of the declaring texts name, which bounds their number.
+document without any letter is rejected.  Known languages are all well-formed codes that
+at least ``least_texts`` texts declare, however large the corpus is.  A text that declares
+a rarer one, and is in no known language, is taken at its word.
 """
 
 from __future__ import annotations
@@ -44,41 +45,54 @@ def text_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         begin += len(part)
 
 
-def known_languages(declared: DataFrame, least_share: float) -> list[str]:
-    """Declared languages (column ``declared``) with at least ``least_share`` of the rows that declare one."""
-    counts = declared.where("declared is not null").groupBy("declared").count()
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    return [r.declared for r in counts.where(F.col("count") >= least_share * total).orderBy("declared").collect()]
+def language_code(declared: Column) -> Column:
+    """The language in a declaration such as ``pt-BR``; empty if it is missing, malformed or names no language."""
+    code = F.regexp_extract(F.lower(F.trim(declared)), "^([a-z]{2,8})(?:[-_]|$)", 1)
+    return F.when(code.isin("und", "mul", "mis", "zxx"), "").otherwise(F.coalesce(code, F.lit("")))
+
+
+def known_languages(declared: DataFrame, least_texts: int) -> list[str]:
+    """Language codes (column ``declared``) of at least ``least_texts`` rows."""
+    counts = declared.groupBy("declared").count()
+    return [r.declared for r in counts.where(F.col("count") >= least_texts).orderBy("declared").collect()]
 
 
 def text_model(texts: DataFrame, languages: list[str]) -> np.ndarray:
-    """Log probability of every bucket per language, and under no language in the last row."""
+    """Log probability of every bucket (row) per language, and under no language in the last column."""
     place = {name: i for i, name in enumerate(languages)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((len(languages) + 1, 1 << BUCKET_BITS), np.int64)
+        totals = np.zeros(len(languages) << BUCKET_BITS, np.int64)
         for batch in batches:
-            language = np.array([place.get(d, len(languages)) for d in batch.column(1).to_pylist()], np.int64)
+            language = np.array([place[d] for d in batch.column(1).to_pylist()], np.int64)
             for buckets, owner in text_features(batch.column(0)):
-                totals += np.bincount((language[owner] << BUCKET_BITS) + buckets, minlength=totals.size).reshape(totals.shape)
-        language, bucket = np.nonzero(totals[:-1])
-        yield pa.RecordBatch.from_arrays([pa.array(language, pa.int32()), pa.array(bucket, pa.int32()), pa.array(totals[language, bucket])], names=["language", "bucket", "n"])
-
-    counts = np.full((len(languages) + 1, 1 << BUCKET_BITS), 0.1)
-    summed = texts.select("text", "declared").mapInArrow(count, "language int, bucket int, n long").groupBy("language", "bucket").agg(F.sum("n").alias("n"))
-    for r in summed.toLocalIterator():
-        counts[r.language, r.bucket] += r.n
-    return np.log(counts / counts.sum(axis=1, keepdims=True))
+                np.add.at(totals, (language[owner] << BUCKET_BITS) + buckets, 1)
+        found = np.flatnonzero(totals)
+        columns = [pa.array(found >> BUCKET_BITS, pa.int32()), pa.array(found & ((1 << BUCKET_BITS) - 1), pa.int32()), pa.array(totals[found])]
+        yield pa.RecordBatch.from_arrays(columns, names=["language", "bucket", "n"])
+
+    counts = np.zeros((1 << BUCKET_BITS, len(languages) + 1), np.float32)
+    learned = texts.where(F.col("declared").isin(languages)).select("text", "declared")
+    summed = learned.mapInArrow(count, "language int, bucket int, n long").groupBy("language", "bucket").agg(F.sum("n").alias("n")).toArrow()
+    language, bucket, n = (summed.column(name).to_numpy() for name in ("language", "bucket", "n"))
+    counts[bucket, language] = n
+    counts[:, -1] = 1
+    # Features that a language never had must stay less likely in it than in none, however few its texts are.
+    counts += 0.1 * np.minimum(1, counts.mean(axis=0))
+    return np.log(counts / counts.sum(axis=0, dtype=np.float64).astype(np.float32))
 
 
 def text_evidence(model: np.ndarray, texts: pa.Array, most_features: float = 60.0) -> np.ndarray:
     """Log likelihood of each text per language, at most as sure as ``most_features`` features would be."""
-    sums, n = np.zeros((len(model), len(texts))), np.zeros(len(texts))
+    sums, n = np.zeros((len(texts), model.shape[1])), np.zeros(len(texts))
+    step = max(1, (1 << 22) // model.shape[1])
     for buckets, owner in text_features(texts):
         n += np.bincount(owner, minlength=len(texts))
-        for k, row in enumerate(model):
-            sums[k] += np.bincount(owner, row[buckets], minlength=len(texts))
-    return (sums * np.minimum(1.0, most_features / np.maximum(n, 1))).T
+        for i in range(0, len(buckets), step):
+            part = owner[i : i + step]
+            starts = np.flatnonzero(np.diff(part, prepend=-1))  # of runs with the same owner
+            np.add.at(sums, part[starts], np.add.reduceat(model[buckets[i : i + step]], starts, axis=0, dtype=np.float64))
+    return sums * np.minimum(1.0, most_features / np.maximum(n, 1))[:, None]
 
 
 def _shares(counts: DataFrame, keys: list[str], towards: DataFrame, strength: float, name: str) -> DataFrame:
@@ -131,15 +145,15 @@ def context_evidence(guesses: DataFrame, size: int, strength: float) -> DataFram
     )
 
 
-def identify(rows: DataFrame, keep: list[str], declared: Column, host: Column, least_share: float = 0.005, strength: float = 20.0) -> DataFrame:
+def identify(rows: DataFrame, keep: list[str], declared: Column, host: Column, least_texts: int = 5, strength: float = 20.0) -> DataFrame:
     """(row, language, confidence, is_known) for every row of ``rows``, from ``text`` and the evidence around it."""
     given = rows.select(
         F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"),
         F.col("text").alias("text"),
-        F.coalesce(F.lower(F.substring_index(declared, "-", 1)), F.lit("")).alias("declared"),
+        language_code(declared).alias("declared"),
         F.coalesce(F.lower(host), F.lit("")).alias("host"),
     )
-    languages = known_languages(given.where("declared != ''"), least_share)
+    languages = known_languages(given.where("declared != ''"), least_texts)
     size = len(languages) + 1
     shared = rows.sparkSession.sparkContext.broadcast(text_model(given, languages))
 
@@ -156,15 +170,18 @@ def identify(rows: DataFrame, keep: list[str], declared: Column, host: Column, l
     )
     context = write_once(context_evidence(write_once(guesses, "language-guesses"), size, strength), "language-context")
 
-    def decide(texts: pa.Array, around: pa.Array) -> list[pa.Array]:
+    def decide(texts: pa.Array, around: pa.Array, declared: pa.Array) -> list[pa.Array]:
         logs = text_evidence(shared.value, texts) + np.stack(around.to_numpy(zero_copy_only=False))
         chances = np.exp(logs - logs.max(axis=1, keepdims=True))
         best = chances.argmax(axis=1)
-        names = np.array([*languages, UNKNOWN], object)
-        return [pa.array(names[best], pa.string()), pa.array(chances.max(axis=1) / chances.sum(axis=1)), pa.array(best < len(languages))]
+        names = np.array([*languages, UNKNOWN], object)[best]
+        codes = declared.to_numpy(zero_copy_only=False)
+        unlearned = (best == len(languages)) & (codes != "") & ~np.isin(codes, languages)
+        names[unlearned] = codes[unlearned]
+        return [pa.array(names, pa.string()), pa.array(chances.max(axis=1) / chances.sum(axis=1)), pa.array(names != UNKNOWN)]
 
     fields = [StructField("language", StringType()), StructField("confidence", DoubleType()), StructField("is_known", BooleanType())]
-    found = append_columns(given.join(context, ["declared", "host"]), ["row"], [F.col("text"), F.col("context")], fields, decide)
+    found = append_columns(given.join(context, ["declared", "host"]), ["row"], [F.col("text"), F.col("context"), F.col("declared")], fields, decide)
     return found.select("row.row", "language", "confidence", "is_known")
 
 

@@ -164,6 +164,21 @@ def test_toxic_and_foreign_documents_are_told_apart(spark):
     assert language.document_languages(docs.limit(0)).collect() == []
 
 
+def test_rare_languages_are_known_in_any_corpus(spark):
+    # made-up words stand for the languages
+    def text(lang, n=25):
+        return " ".join(f"{lang}{RNG.choice('abcdefgh')}{lang[::-1]}" for _ in range(n))
+
+    rows = [(i, text("ohn"), "en", "big", "r", "l") for i in range(3000)]
+    rows += [(5000 + i, text("qiv"), "sv-SE" if i else None, "big", "r", "l") for i in range(9)]
+    rows += [(6000, text("zyx"), "fi", "big", "r", "l"), (6002, text("kaf"), "?", "big", "r", "l")]
+    found = {r.doc_id: (r.language, r.kept) for r in language.document_languages(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(found[i] == ("en", True) for i in range(3000))
+    assert all(found[5000 + i] == ("sv", True) for i in range(9))
+    assert found[6000] == ("fi", True)  # too rare to learn
+    assert found[6002] == ("und", False)
+
+
 def test_word_hashes_do_not_depend_on_the_batch():
     texts = ["One two  three", None, "", "two"]
     together = list(toxicity.text_terms(pa.array(texts)))
