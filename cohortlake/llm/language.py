@@ -9,8 +9,8 @@
 
 The first guess for every text comes from its words alone; grouped counts of these guesses
 give the other three.  All are multiplied into a posterior.  A text is rejected if no known
-language is likelier than none.  Null texts and null evidence count as no evidence; a
-document without any letter is rejected.  Known languages are all well-formed codes that
+language is likelier than none.  Null evidence counts as no evidence; a document without
+any letter is rejected and gives no guess.  Known languages are all well-formed codes that
 at least ``least_texts`` texts declare, however large the corpus is.  A text that declares
 a rarer one, and is in no known language, is taken at its word.
 """
@@ -106,7 +106,7 @@ def context_evidence(guesses: DataFrame, size: int, strength: float) -> DataFram
     """(declared, host, context): log probability per language of what surrounds a text.
 
     ``guesses`` counts texts by declared language, host, parent domain, suffix and the
-    language guessed from the text (0 to ``size`` - 1).
+    language guessed from the text (0 to ``size`` - 1; null, with a count of 0, for texts without a letter).
     """
 
     def counts(*keys: str) -> DataFrame:
@@ -149,7 +149,7 @@ def identify(rows: DataFrame, keep: list[str], declared: Column, host: Column, l
     """(row, language, confidence, is_known) for every row of ``rows``, from ``text`` and the evidence around it."""
     given = rows.select(
         F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"),
-        F.col("text").alias("text"),
+        F.when(F.col("text").rlike(r"\p{L}"), F.col("text")).alias("text"),  # null without a letter
         language_code(declared).alias("declared"),
         F.coalesce(F.lower(host), F.lit("")).alias("host"),
     )
@@ -158,13 +158,13 @@ def identify(rows: DataFrame, keep: list[str], declared: Column, host: Column, l
     shared = rows.sparkSession.sparkContext.broadcast(text_model(given, languages))
 
     def guess(texts: pa.Array) -> list[pa.Array]:
-        return [pa.array(text_evidence(shared.value, texts).argmax(axis=1), pa.int32())]
+        return [pa.array(text_evidence(shared.value, texts).argmax(axis=1), pa.int32(), mask=texts.is_null().to_numpy(zero_copy_only=False))]
 
     dots = F.instr("host", ".") > 0
     guesses = (
         append_columns(given, ["declared", "host"], [F.col("text")], [StructField("guess", IntegerType())], guess)
         .groupBy("row.declared", "row.host", "guess")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.count("guess").alias("n"))
         .withColumn("parent", F.substring_index("host", ".", -2))
         .withColumn("suffix", F.when(dots, F.substring_index("host", ".", -1)).otherwise(""))
     )
@@ -172,11 +172,13 @@ def identify(rows: DataFrame, keep: list[str], declared: Column, host: Column, l
 
     def decide(texts: pa.Array, around: pa.Array, declared: pa.Array) -> list[pa.Array]:
         logs = text_evidence(shared.value, texts) + np.stack(around.to_numpy(zero_copy_only=False))
+        silent = texts.is_null().to_numpy(zero_copy_only=False)
+        logs[silent, :-1] = -np.inf
         chances = np.exp(logs - logs.max(axis=1, keepdims=True))
         best = chances.argmax(axis=1)
         names = np.array([*languages, UNKNOWN], object)[best]
         codes = declared.to_numpy(zero_copy_only=False)
-        unlearned = (best == len(languages)) & (codes != "") & ~np.isin(codes, languages)
+        unlearned = ~silent & (best == len(languages)) & (codes != "") & ~np.isin(codes, languages)
         names[unlearned] = codes[unlearned]
         return [pa.array(names, pa.string()), pa.array(chances.max(axis=1) / chances.sum(axis=1)), pa.array(names != UNKNOWN)]
 

@@ -179,6 +179,19 @@ def test_rare_languages_are_known_in_any_corpus(spark):
     assert found[6002] == ("und", False)
 
 
+def test_texts_without_letters_have_no_language(spark):
+    rows = [(i, f"the green house {i}" if i % 2 else f"das alte haus {i}", "en" if i % 2 else "de", "s", "r", "l") for i in range(40)]
+    silent = [(100 + i, t, "en", "s", "r", "l") for i, t in enumerate([None, "", " \n", "12 34 !!", "\U0001f600 \u2014"])]
+    silent.append((200, "2024", "fi", "elsewhere", "r", "l"))
+    found = {r.doc_id: r for r in language.document_languages(spark.createDataFrame(rows + silent, SCHEMA)).collect()}
+    assert all((found[r[0]].language, found[r[0]].kept) == ("und", False) for r in silent)
+    assert all((found[r[0]].language, found[r[0]].kept) == (r[2], True) for r in rows)
+    many = [(1000 + i, "1 2 3", "de", "s", "r", "l") for i in range(400)]
+    again = {r.doc_id: r for r in language.document_languages(spark.createDataFrame(rows + many, SCHEMA)).collect()}
+    alone = {r.doc_id: r for r in language.document_languages(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(again[i].confidence == pytest.approx(alone[i].confidence) for i in alone)
+
+
 def test_word_hashes_do_not_depend_on_the_batch():
     texts = ["One two  three", None, "", "two"]
     together = list(toxicity.text_terms(pa.array(texts)))
