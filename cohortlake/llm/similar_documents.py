@@ -12,7 +12,9 @@ classes of shingles only, which keeps their number in proportion to the text.
 Documents that share a signature meet in a block, where they are compared on their whole
 sets.  A block gives the links that connect its documents, never all pairs.  Large blocks
 are dealt into parts of bounded size; only documents that are then still apart from the
-block's largest component are compared with its other parts.
+block's largest component are compared with its other parts, two parts at a time.  If even
+these documents fill several parts, those are left out first whose shingles are mostly in no
+other set of the block, such as texts that have nothing but a long passage in common.
 
 Words are runs of characters other than ASCII white space, with A-Z in lower case.  A text
 with fewer than five words has its whole sequence as its only shingle.  Null, empty and
@@ -27,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField
 
@@ -193,27 +195,32 @@ def linked(names: np.ndarray, sets: list[np.ndarray]) -> Iterator[tuple[int, int
                 label[label == other] = label[one]
 
 
-def link_blocks(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """(node, other) links between similar sets of the same block; ``places`` has (doc_id, node, blocks)."""
+def block_sets(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """(node, block, shingles) of every set in each of its blocks; ``places`` has (doc_id, node, blocks)."""
 
     def read(texts: pa.Array) -> list[pa.Array]:
         sets = shingle_sets(texts)
         return [pa.array(map(set_name, sets), pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))]
 
+    fields = [StructField("name", LongType()), StructField("shingles", ArrayType(LongType()))]
+    sets = append_columns(docs.select("doc_id", "text").join(places, "doc_id"), ["node", "blocks"], [F.col("text")], fields, read)
+    return sets.where("name = row.node").select("row.node", F.explode("row.blocks").alias("block"), "shingles")
+
+
+def link_blocks(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """(node, other) links between similar sets of the same block; ``places`` has (doc_id, node, blocks)."""
+
     def compare(table: pa.Table) -> pa.Table:
         names, first = np.unique(table.column("node").to_numpy(), return_index=True)
         shingles = table.column("shingles").to_numpy()
         found = list(linked(names, [shingles[i] for i in first]))
         return pa.table({"node": pa.array([f[0] for f in found], pa.int64()), "other": pa.array([f[1] for f in found], pa.int64())})
 
-    fields = [StructField("name", LongType()), StructField("shingles", ArrayType(LongType()))]
-    sets = append_columns(docs.select("doc_id", "text").join(places, "doc_id"), ["node", "blocks"], [F.col("text")], fields, read)
-    dealt = sets.where("name = row.node").select("row.node", F.explode("row.blocks").alias("block"), "shingles")
-    return write_once(dealt.groupBy("block").applyInArrow(compare, "node long, other long"), "links")
+    return write_once(block_sets(docs, places).groupBy("block").applyInArrow(compare, "node long, other long"), "links")
 
 
 def deal_blocks(signed: DataFrame, nodes: DataFrame, most_shingles: int) -> DataFrame:
-    """(leader, parts, node, doc_id, part, everywhere): which nodes to compare with which.
+    """(leader, parts, node, doc_id, n_shingles, part, everywhere): which nodes to compare with which.
 
     All nodes with a common signature meet at its leader, the first of them in hash order.
     What meets at one leader is dealt into parts of about ``most_shingles``; the first
@@ -225,7 +232,45 @@ def deal_blocks(signed: DataFrame, nodes: DataFrame, most_shingles: int) -> Data
     parts = met.groupBy("leader").agg(F.ceil(F.sum("n_shingles") / most_shingles).cast("int").alias("parts"), F.count(F.lit(1)).alias("n"))
     dealt = met.join(write_once(parts, "parts"), "leader")
     first = F.pmod(order, F.lit(1 << 20)) * F.col("n") < 50 * (1 << 20)
-    return dealt.select("leader", "parts", "node", "doc_id", F.pmod(F.xxhash64("node", F.lit(1)), "parts").cast("int").alias("part"), first.alias("everywhere"))
+    return dealt.select("leader", "parts", "node", "doc_id", "n_shingles", F.pmod(F.xxhash64("node", F.lit(1)), "parts").cast("int").alias("part"), first.alias("everywhere"))
+
+
+def unlike_others(docs: DataFrame, met: DataFrame) -> DataFrame:
+    """(leader, node) of sets similar to nothing at their leader, as too many of their shingles are in no other set there."""
+    sets = block_sets(docs, met.groupBy("doc_id", "node").agg(F.collect_list("leader").alias("blocks")))
+    return (
+        sets.select(F.col("block").alias("leader"), "node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+        .groupBy("leader", "shingle")
+        .agg(F.min("node").alias("node"), F.max("node").alias("other"), F.min("size").alias("size"))
+        .where("node = other")
+        .groupBy("leader", "node", "size")
+        .agg(F.count(F.lit(1)).alias("own"))
+        .where(100 * (F.col("size") - F.col("own")) < PERCENT * F.col("size"))
+        .select("leader", "node")
+    )
+
+
+def count_parts(met: DataFrame, part_shingles: int) -> DataFrame:
+    """(leader, lone, joined): parts for the nodes that are ``apart`` and for the others, at leaders with any apart."""
+
+    def parts(nodes: str) -> Column:
+        return F.greatest(F.lit(1), F.ceil(F.sum(F.expr(f"if({nodes}, n_shingles, 0)")) / part_shingles).cast("int"))
+
+    return met.groupBy("leader").agg(parts("apart").alias("lone"), parts("not apart").alias("joined"), F.max("apart").alias("any")).where("any").drop("any")
+
+
+def pair_parts(met: DataFrame, part_shingles: int) -> DataFrame:
+    """(doc_id, node, blocks): blocks of two parts each, in which nodes that are ``apart`` meet all others of their leader."""
+
+    def block(kind: int, one: Column, other: Column) -> Column:
+        return F.xxhash64("leader", F.lit(kind), one, other)
+
+    part, lone, joined = F.col("part"), F.sequence(F.lit(0), F.col("lone") - 1), F.sequence(F.lit(0), F.col("joined") - 1)
+    with_joined = F.transform(joined, lambda other: block(0, part, other))
+    with_lone = F.transform(F.filter(lone, lambda other: other != part), lambda other: block(1, F.least(part, other), F.greatest(part, other)))
+    blocks = F.when(F.col("apart"), F.concat(with_joined, with_lone)).otherwise(F.transform(lone, lambda other: block(0, other, part)))
+    dealt = met.join(count_parts(met, part_shingles), "leader").withColumn("part", F.expr("cast(pmod(xxhash64(node, 2), if(apart, lone, joined)) as int)"))
+    return dealt.groupBy("doc_id", "node").agg(F.flatten(F.collect_list(blocks)).alias("blocks"))
 
 
 def link_components(docs: DataFrame, signed: DataFrame, nodes: DataFrame, most_shingles: int = 4_000_000) -> DataFrame:
@@ -238,13 +283,17 @@ def link_components(docs: DataFrame, signed: DataFrame, nodes: DataFrame, most_s
     dealt = write_once(deal_blocks(signed, nodes, most_shingles), "blocks")
     links = link_blocks(docs, places(dealt))
     components = write_once(connected_components(links), "components")
-    # Blocks in one part are done.  In the others, whatever is not in the largest component is compared with every part.
+    # Blocks in one part are done.  In the others, whatever is not in the largest component is compared with all the rest.
     split = dealt.where("parts > 1").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     sizes = split.groupBy("leader", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("leader").agg(F.max_by("component", "n").alias("largest"), F.count(F.lit(1)).alias("components"))
-    apart = write_once(split.join(sizes.where("components > 1"), "leader").withColumn("everywhere", F.expr("component != largest")), "apart")
+    apart = write_once(split.join(sizes.where("components > 1"), "leader").select("leader", "node", "doc_id", "n_shingles", F.expr("component != largest").alias("apart")), "apart")
     if apart.isEmpty():
         return components
-    more = link_blocks(docs, places(apart))
+    half = most_shingles // 2
+    many = count_parts(apart, half).where("lone > 1").select("leader")
+    if not many.isEmpty():
+        apart = write_once(apart.join(unlike_others(docs, apart.join(many, "leader")), ["leader", "node"], "left_anti"), "apart")
+    more = link_blocks(docs, pair_parts(apart, half))
     return connected_components(more.unionByName(components.select("node", F.col("component").alias("other"))))
 
 

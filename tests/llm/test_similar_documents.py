@@ -62,6 +62,32 @@ def test_components_equal_those_of_all_pairs(spark, monkeypatch, rare, most_shin
     assert found(spark, rows) == brute_force(rows)
 
 
+@pytest.mark.parametrize("copies", [1, 2])
+def test_texts_with_a_common_passage_are_compared_in_bounded_blocks(spark, monkeypatch, copies):
+    monkeypatch.setattr(sd, "RARE", 3)
+    monkeypatch.setattr(sd.link_components, "__defaults__", (3_000,))
+    blocks, link_blocks = [], sd.link_blocks
+
+    def watched(docs, places):
+        sizes = places.selectExpr("node", "explode(blocks) as block").groupBy("block").count()
+        blocks.append([r["count"] for r in sizes.collect()])
+        return link_blocks(docs, places)
+
+    monkeypatch.setattr(sd, "link_blocks", watched)
+    rng = random.Random(8)
+    passage = [f"p{i}" for i in range(54)]
+    rows = []
+    for i in range(240 // copies):
+        own = [f"u{i}-{k}" for k in range(50)]
+        rows += [(i * copies + k, " ".join([*own, f"end{k}", *passage])) for k in range(copies)]
+    rng.shuffle(rows)
+    assert found(spark, rows) == brute_force(rows)
+    # About 30 texts of 101 shingles make 3,000; all 240 share the passage.
+    assert len(blocks[0]) > 1
+    assert max((n for second in blocks[1:] for n in second), default=0) < 60
+    assert copies > 1 or not any(blocks[1:])
+
+
 def test_odd_texts(spark):
     rows = [(1, None), (2, ""), (3, " \t\n"), (4, "One  two"), (5, "one\ttwo"), (6, "one two three"), (7, "É a b c d e"), (8, "é a b c d e"), (9, "x " * 200_000), (10, "X x x x x")]
     got = found(spark, rows)
