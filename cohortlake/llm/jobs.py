@@ -6,7 +6,19 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import byte_bpe, conversations, decontamination, importance, language, quality_rules, sharding, similar_documents, token_counts, toxicity
+from . import (
+    byte_bpe,
+    conversations,
+    decontamination,
+    importance,
+    language,
+    mixing,
+    quality_rules,
+    sharding,
+    similar_documents,
+    token_counts,
+    toxicity,
+)
 
 
 def read_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -71,3 +83,8 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Language of every web page, from its text, its markup and its address."""
     return language.page_languages(read_table(spark, source_dir, "pages"))
+
+
+def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often each document is taken so that every source gives its share of words."""
+    return mixing.mix_sources(read_table(spark, source_dir, "documents"))
