@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from . import (
     byte_bpe,
+    centroids,
     conversations,
     decontamination,
     importance,
@@ -88,3 +89,8 @@ def page_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """How often each document is taken so that every source gives its share of words."""
     return mixing.mix_sources(read_table(spark, source_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Embeddings in 16 clusters around centroids, to sample or filter a corpus by topic."""
+    return centroids.cluster_vectors(read_table(spark, source_dir, "embeddings"))
