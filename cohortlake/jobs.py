@@ -18,7 +18,7 @@ from .operators.subscriptions import DEFAULT_AS_OF, PRICE_12M, PRICE_3M
 from .plans import build
 from .plans.models import Models
 from .sources.raw import RawTables
-from .sources.sinks import publish_view, store_table
+from .sources.sinks import store_table
 
 
 def _models(spark: SparkSession, source_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> Models:
@@ -29,7 +29,7 @@ def _models(spark: SparkSession, source_dir: str, as_of: dt.date | str = DEFAULT
 
 
 def _publish(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return publish_view(_models(spark, source_dir)[name], name, source_dir)
+    return build.publish_model_view(spark, source_dir, name)
 
 
 def stg_users(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def int_email_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _store_mart(spark: SparkSession, source_dir: str, name: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
-    return store_table(_models(spark, source_dir, as_of)[name], build.MART_LAYER, name)
+    return build.build_model(_models(spark, source_dir, as_of), name)
 
 
 def mart_users(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -152,6 +152,18 @@ def marts_layer_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return build.marts_layer_build(spark, source_dir)
 
 
+def selected_model_build(
+    spark: SparkSession, source_dir: str, model: str = "mart_subscription_funnel", prefix: str = "dev_ada_", as_of: dt.date | str = DEFAULT_AS_OF
+) -> DataFrame:
+    """One model and everything it reads, built and tested in a developer's own schemas."""
+    return build.selected_model_build(spark, source_dir, model, prefix, as_of)
+
+
+def model_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every built model with its columns: type, descriptions and non-null rows."""
+    return build.model_catalog(spark, source_dir)
+
+
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """All 103 declared rules, one result row each, stored as ``quality.quality_report``."""
     report = quality.quality_report(_models(spark, source_dir))

@@ -189,6 +189,12 @@ def evaluate_model_rules(model: str, df: DataFrame, rules: list[Rule] | None = N
     )
 
 
+def check_model(model: str, df: DataFrame) -> tuple[int, int]:
+    """Rows of ``df`` and how many of the model's declared rules fail, in one pass."""
+    counts = df.agg(F.count(F.lit(1)), *[_failure_count(r).alias(f"r{i}") for i, r in enumerate(rules_for(model))]).first()
+    return counts[0], sum(failures > 0 for failures in counts[1:])
+
+
 def quality_report(models: Mapping[str, DataFrame]) -> DataFrame:
     """Evaluate every declared rule over the given models (name -> DataFrame)."""
     parts = [evaluate_model_rules(m, models[m]) for m in models_with_rules()]

@@ -4,47 +4,55 @@ Each function takes the raw DataFrame and returns the staged one.  Staging keeps
 every row (repeated rows included) except in ``stg_users``, which keeps only real
 users.  Nothing here shuffles: every step is a projection or a filter that Catalyst
 fuses into the Parquet scan.
+
+The steps are written as SQL expressions, because a view that outlives its session
+is stored as the text of a query: the views and the DataFrames share them.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ..functions.expressions import normalize_text
-from ..sources.raw import RawTables
+from ..sources.raw import RawTables, raw_path
 from ..sources.schemas import EMAIL_EVENTS
 
 USER_ID_MAX_LENGTH = 9
 
-
-def filter_real_users(members: DataFrame) -> DataFrame:
-    """Keep rows whose ``user_bot`` is false and ``internal_user`` is 0; a null in either drops the row."""
-    return members.where((F.col("user_bot") == F.lit(False)) & (F.col("internal_user") == F.lit(0)))
-
-
-def checked_user_id(column: str = "user_id", max_length: int = USER_ID_MAX_LENGTH):
-    """The id, or a task failure when it is longer than ``max_length`` characters (never truncated)."""
-    uid = F.col(column)
-    return F.when(
-        F.length(uid) > max_length,
-        F.raise_error(F.concat(F.lit(f"user_id longer than {max_length} characters: "), uid)),
-    ).otherwise(uid)
-
-
-def stg_users(members: DataFrame, max_id_length: int = USER_ID_MAX_LENGTH) -> DataFrame:
-    """Real users with typed columns; ``signup_date_new`` becomes ``signup_date_clean``."""
-    return filter_real_users(members).select(
-        checked_user_id("user_id", max_id_length).alias("user_id"),
+#: Real users; a null in either flag drops the row.
+REAL_USER = "user_bot = false and internal_user = 0"
+
+VISIT_COLUMNS = ("user_id", "visit_date", "webpages")
+CONVERSION_COLUMNS = (
+    "user_id",
+    "signup_date",
+    "lower(conversion_type) as conversion_type",
+    "lower(campaign_name) as campaign_name",
+    "year_month_day",
+)
+CAMPAIGN_COLUMNS = (
+    "campaign_id",
+    "lower(trim(campaign_name)) as campaign_name",
+    "lower(trim(campaign_status)) as campaign_status",
+)
+CAMPAIGN_METRIC_COLUMNS = ("campaign_id", "year_month_day", "impressions", "clicks", "round(cost, 2) as cost")
+
+
+def user_columns(max_id_length: int = USER_ID_MAX_LENGTH) -> tuple[str, ...]:
+    """Typed user columns; reading an id longer than ``max_id_length`` characters fails (it is never truncated)."""
+    too_long = f"raise_error(concat('user_id longer than {max_id_length} characters: ', user_id))"
+    return (
+        f"if(length(user_id) > {max_id_length}, {too_long}, user_id) as user_id",
         "email",
         "phone",
         "age",
         "registration_type",
-        F.col("user_bot").cast("bigint").alias("user_bot"),
-        F.col("internal_user").cast("bigint").alias("internal_user"),
+        "cast(user_bot as bigint) as user_bot",
+        "cast(internal_user as bigint) as internal_user",
         "login_duration",
         "signup_date",
-        F.col("signup_date_new").alias("signup_date_clean"),
+        "signup_date_new as signup_date_clean",
         "trial_date",
         "subscr_3m_date",
         "subscr_12m_date",
@@ -52,48 +60,41 @@ def stg_users(members: DataFrame, max_id_length: int = USER_ID_MAX_LENGTH) -> Da
     )
 
 
+def email_columns(time_column: str) -> tuple[str, ...]:
+    return ("user_id", "lower(trim(emails)) as emails", time_column)
+
+
+def filter_real_users(members: DataFrame) -> DataFrame:
+    """Keep rows whose ``user_bot`` is false and ``internal_user`` is 0; a null in either drops the row."""
+    return members.where(REAL_USER)
+
+
+def stg_users(members: DataFrame, max_id_length: int = USER_ID_MAX_LENGTH) -> DataFrame:
+    """Real users with typed columns; ``signup_date_new`` becomes ``signup_date_clean``."""
+    return filter_real_users(members).selectExpr(*user_columns(max_id_length))
+
+
 def stg_visits(site_visits: DataFrame) -> DataFrame:
     """Typed visits; ids are not trimmed and ``webpages`` stays one opaque string."""
-    return site_visits.select("user_id", "visit_date", "webpages")
+    return site_visits.selectExpr(*VISIT_COLUMNS)
 
 
 def stg_conversions(web_conversions: DataFrame) -> DataFrame:
     """Lower-case conversion type and campaign name, without trimming."""
-    return web_conversions.select(
-        "user_id",
-        "signup_date",
-        F.lower("conversion_type").alias("conversion_type"),
-        F.lower("campaign_name").alias("campaign_name"),
-        "year_month_day",
-    )
+    return web_conversions.selectExpr(*CONVERSION_COLUMNS)
 
 
 def stg_email_events(raw_events: DataFrame, time_column: str) -> DataFrame:
     """Clean one email event table: trim spaces from and lower-case the campaign name."""
-    return raw_events.select("user_id", normalize_text("emails").alias("emails"), time_column)
-
-
-def stg_campaigns(ad_campaigns: DataFrame) -> DataFrame:
-    """Campaign list with trimmed, lower-cased name and status; repeated ids stay."""
-    return ad_campaigns.select(
-        "campaign_id",
-        normalize_text("campaign_name").alias("campaign_name"),
-        normalize_text("campaign_status").alias("campaign_status"),
-    )
+    return raw_events.selectExpr(*email_columns(time_column))
 
 
 def stg_campaign_metrics(feed: DataFrame) -> DataFrame:
     """Campaign metrics with each row's cost rounded to cents (halves away from zero)."""
-    return feed.select(
-        "campaign_id",
-        "year_month_day",
-        "impressions",
-        "clicks",
-        F.round("cost", 2).alias("cost"),
-    )
+    return feed.selectExpr(*CAMPAIGN_METRIC_COLUMNS)
 
 
-# Staged model name -> (raw table, builder).
+# Staged model name -> (raw table, status tag, time column).
 EMAIL_MODELS: dict[str, tuple[str, str, str]] = {
     "stg_email_sent": EMAIL_EVENTS[0],
     "stg_email_delivered": EMAIL_EVENTS[1],
@@ -116,42 +117,42 @@ STAGING_SOURCES: dict[str, str] = {
 STAGING_MODELS: tuple[str, ...] = tuple(STAGING_SOURCES)
 
 
+def staged_columns(model: str) -> tuple[str, ...]:
+    if model in EMAIL_MODELS:
+        return email_columns(EMAIL_MODELS[model][2])
+    return {
+        "stg_users": user_columns(),
+        "stg_visits": VISIT_COLUMNS,
+        "stg_conversions": CONVERSION_COLUMNS,
+        "stg_campaigns": CAMPAIGN_COLUMNS,
+        "stg_campaign_performance": CAMPAIGN_METRIC_COLUMNS,
+        "stg_campaign_cost": CAMPAIGN_METRIC_COLUMNS,
+    }[model]
+
+
 def stage(raw: RawTables, model: str) -> DataFrame:
     """Build one staged model from the raw tables."""
     table = raw[STAGING_SOURCES[model]]
-    if model == "stg_users":
-        return stg_users(table)
-    if model == "stg_visits":
-        return stg_visits(table)
-    if model == "stg_conversions":
-        return stg_conversions(table)
-    if model in EMAIL_MODELS:
-        return stg_email_events(table, EMAIL_MODELS[model][2])
-    if model == "stg_campaigns":
-        return stg_campaigns(table)
-    if model in ("stg_campaign_performance", "stg_campaign_cost"):
-        return stg_campaign_metrics(table)
-    raise KeyError(model)
+    return (filter_real_users(table) if model == "stg_users" else table).selectExpr(*staged_columns(model))
+
+
+def staged_query(source_dir: str, model: str) -> str:
+    """The query of one staged model over the raw files of ``source_dir``."""
+    path = raw_path(source_dir, STAGING_SOURCES[model]).replace("`", "``")
+    condition = f" WHERE {REAL_USER}" if model == "stg_users" else ""
+    return f"SELECT {', '.join(staged_columns(model))} FROM parquet.`{path}`{condition}"
+
+
+def _event_columns(model: str) -> tuple[str, ...]:
+    _, status, time_column = EMAIL_MODELS[model]
+    return ("user_id", "emails", f"'{status}' as email_status", f"{time_column} as event_timestamp", f"to_date({time_column}) as event_date")
 
 
 def int_email_funnel(staged_email: dict[str, DataFrame]) -> DataFrame:
     """Unify the six staged email tables into one tagged log (UNION ALL, repeats kept)."""
-    parts = []
-    for model, (_, status, time_column) in EMAIL_MODELS.items():
-        parts.append(
-            staged_email[model].select(
-                "user_id",
-                "emails",
-                F.lit(status).alias("email_status"),
-                F.col(time_column).alias("event_timestamp"),
-                F.to_date(time_column).alias("event_date"),
-            )
-        )
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
-def email_funnel_from_raw(raw: RawTables) -> DataFrame:
-    return int_email_funnel({m: stage(raw, m) for m in EMAIL_MODELS})
+    return reduce(DataFrame.unionByName, [staged_email[model].selectExpr(*_event_columns(model)) for model in EMAIL_MODELS])
+
+
+def email_funnel_query(staging_schema: str) -> str:
+    """The query of the unified email log over the staged views of ``staging_schema``."""
+    return " UNION ALL ".join(f"SELECT {', '.join(_event_columns(model))} FROM {staging_schema}.{model}" for model in EMAIL_MODELS)

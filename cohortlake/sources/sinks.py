@@ -1,4 +1,7 @@
-"""Publishing results: session views for staged layers, stored tables for marts.
+"""Publishing results: views for staged layers, stored tables for marts, one schema per layer.
+
+A view is kept in the catalog as the text of its query, so other sessions read it by
+name.  Views and tables carry their descriptions as comments.
 
 Stored tables are external Parquet tables under the session's warehouse folder
 (``spark.sql.warehouse.dir``), one database per layer.  Every store writes a new
@@ -13,6 +16,7 @@ used instead.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,51 +50,73 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def publish_view(df: DataFrame, name: str, source: str | None = None) -> DataFrame:
-    """Publish a lazy model as a session view; no rows move.
+def _text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _comment(value: str | None) -> str:
+    return f" COMMENT {_text(value)}" if value else ""
+
+
+def publish_view(
+    spark: SparkSession, schema: str, name: str, query: str, source: str, comment: str | None = None, column_comments: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Publish ``query`` as view ``schema.name``, replacing an earlier one; no rows move.
 
-    ``source`` records which raw tables the view was built from, so that a later
-    layer build can tell whether the published view belongs to the same source.
+    ``source`` records where the view's rows come from, so that a later build can tell
+    whether the published view belongs to the same source.
     """
-    df.createOrReplaceTempView(name)
-    if source is not None:
-        df.sparkSession.conf.set(f"cohortlake.view.{name}.source", source)
-    return df
+    comments = column_comments or {}
+    # Without a comment of its own, a column would show that of the column it comes from.
+    columns = ", ".join(f"{_quote(c)} COMMENT {_text(comments.get(c, ''))}" for c in spark.sql(query).columns)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(schema)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote(schema)}.{_quote(name)} ({columns}){_comment(comment)} TBLPROPERTIES ('source' = {_text(source)}) AS {query}")
+    return read_table(spark, schema, name)
 
 
-def published_view(spark: SparkSession, name: str, source: str) -> DataFrame | None:
-    """The session view ``name`` if it was published from ``source``, else None."""
-    if not spark.catalog.tableExists(name):
+def published_view(spark: SparkSession, schema: str, name: str, source: str) -> DataFrame | None:
+    """The view ``schema.name`` if it was published from ``source``, else None."""
+    if not table_exists(spark, schema, name):
         return None
-    if spark.conf.get(f"cohortlake.view.{name}.source", None) != source:
-        return None
-    return spark.table(name)
+    properties = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {_quote(schema)}.{_quote(name)}").collect()}
+    return read_table(spark, schema, name) if properties.get("source") == source else None
 
 
 def table_location(spark: SparkSession, layer: str, name: str, root: str | None = None) -> str:
     return f"{(root or warehouse_root(spark)).rstrip('/')}/{layer}/{name}"
 
 
-def store_table(df: DataFrame, layer: str, name: str, root: str | None = None) -> DataFrame:
+def point_table(
+    spark: SparkSession, layer: str, name: str, location: str, comment: str | None = None, column_comments: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Make table ``layer.name`` show the Parquet files of ``location``; returns them."""
+    written = spark.read.parquet(location)
+    comments = column_comments or {}
+    table = f"{_quote(layer)}.{_quote(name)}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(layer)}")
+    if table_exists(spark, layer, name):
+        described = [(c.name, c.dataType, c.description) for c in spark.catalog.listColumns(f"{layer}.{name}")]
+        if described != [(f.name, f.dataType.simpleString(), comments.get(f.name)) for f in written.schema]:
+            spark.sql(f"DROP TABLE {table}")
+    columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}{_comment(comments.get(f.name))}" for f in written.schema)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet{_comment(comment)} LOCATION {_text(location)}")
+    spark.sql(f"ALTER TABLE {table} SET LOCATION {_text(location)}")
+    spark.catalog.refreshTable(table)
+    return written
+
+
+def store_table(
+    df: DataFrame, layer: str, name: str, root: str | None = None, comment: str | None = None, column_comments: Mapping[str, str] | None = None
+) -> DataFrame:
     """Store ``df`` as the new version of table ``layer.name``.
 
     The version is external Parquet in a new folder under ``<root>/<layer>/<name>``.
     Returns what was written, read from that folder, so that the result stays
     readable after later stores.
     """
-    spark = df.sparkSession
-    location = f"{table_location(spark, layer, name, root)}/{uuid.uuid4().hex}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(layer)}")
+    location = f"{table_location(df.sparkSession, layer, name, root)}/{uuid.uuid4().hex}"
     df.write.parquet(location)
-    written = spark.read.parquet(location)
-    table = f"{_quote(layer)}.{_quote(name)}"
-    if spark.catalog.tableExists(table) and spark.table(table).schema != written.schema:
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-    columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in written.schema)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet LOCATION '{location}'")
-    spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
-    spark.catalog.refreshTable(table)
-    return written
+    return point_table(df.sparkSession, layer, name, location, comment, column_comments)
 
 
 def read_table(spark: SparkSession, layer: str, name: str) -> DataFrame:
@@ -98,4 +124,4 @@ def read_table(spark: SparkSession, layer: str, name: str) -> DataFrame:
 
 
 def table_exists(spark: SparkSession, layer: str, name: str) -> bool:
-    return spark.catalog.tableExists(name, layer)
+    return spark.catalog.tableExists(f"{_quote(layer)}.{_quote(name)}")

@@ -18,7 +18,6 @@ from .plans import build
 from .plans.models import LAYERS, MODEL_LAYER, Models
 from .sources.raw import RawTables, source_table_scan as scan_table
 from .sources.schemas import SOURCE_GROUPS
-from .sources.sinks import publish_view, store_table
 
 
 def _m(spark: SparkSession, source_dir: str) -> Models:
@@ -53,9 +52,8 @@ def sink_view(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _m(spark, source_dir)
     parts = []
     for name in LAYERS["staging"] + LAYERS["intermediate"]:
-        publish_view(m[name], name, source_dir)
         parts.append(
-            spark.table(name).agg(F.count(F.lit(1)).alias("rows")).select(
+            build.build_model(m, name).agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(name).alias("view_name"), F.lit(MODEL_LAYER[name]).alias("layer"), "rows"
             )
         )
@@ -67,7 +65,7 @@ def sink_table(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _m(spark, source_dir)
     parts = []
     for name in LAYERS["marts"]:
-        stored = store_table(m[name], build.MART_LAYER, name)
+        stored = build.build_model(m, name)
         parts.append(
             stored.agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(build.MART_LAYER).alias("layer"), F.lit(name).alias("table_name"), "rows"
