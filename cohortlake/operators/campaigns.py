@@ -49,9 +49,13 @@ def click_through_rate(clicks: str, impressions: str):
 
 def mart_campaign_analytics(campaigns: DataFrame, performance: DataFrame, conversions: DataFrame) -> DataFrame:
     """One row per staged campaign row and metrics day of its id (a campaign without metrics keeps one null day)."""
+    return analytics_from_aggregates(campaigns, agg_campaign_daily(performance), agg_campaign_conversions(conversions))
+
+
+def analytics_from_aggregates(campaigns: DataFrame, daily: DataFrame, attributed: DataFrame) -> DataFrame:
+    """Campaign analytics from the campaign list, metrics per day and lifetime conversions per name."""
     # Lifetime conversions are attached to the (small) campaign list before the daily rows fan it out.
-    listed = join_campaign_attribution(campaigns, agg_campaign_conversions(conversions))
-    joined = join_campaign_daily(listed, agg_campaign_daily(performance))
+    joined = join_campaign_daily(join_campaign_attribution(campaigns, attributed), daily)
     conv = coalesce_zero("total_conversions")
     return joined.select(
         "campaign_id",

@@ -58,8 +58,12 @@ def join_user_email(users: DataFrame, counts: DataFrame) -> DataFrame:
 
 def mart_email_engagement(users: DataFrame, funnel: DataFrame) -> DataFrame:
     """One row per staged user row and email campaign of that user's events (inner join)."""
-    joined = join_user_email(users, agg_email_pivot(funnel.where(F.col("user_id").isNotNull())))
-    return joined.select(
+    return engagement_from_counts(users, agg_email_pivot(funnel.where(F.col("user_id").isNotNull())))
+
+
+def engagement_from_counts(users: DataFrame, counts: DataFrame) -> DataFrame:
+    """Email engagement from staged user rows and event counts per user and campaign."""
+    return join_user_email(users, counts).select(
         "user_id",
         "email",
         "registration_type",

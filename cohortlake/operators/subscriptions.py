@@ -146,7 +146,11 @@ def acquisition_three_way() -> Column:
 
 def mart_subscription_funnel(users: DataFrame, conversions: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """One row per staged user row, 24 columns."""
-    joined = join_user_channels(users, conversions)
+    return funnel_from_channels(join_user_channels(users, conversions), as_of)
+
+
+def funnel_from_channels(joined: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """The funnel of staged user rows that are joined with their first channels."""
     d = funnel_durations()
     flags = milestone_flags()
     cohorts = signup_cohorts()

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ..functions.expressions import coalesce_zero, day_diff, hour_start, join_per_user, month_start_date, month_start_ts, percentage
 
 
-def _first_visit_struct() -> Column:
+def first_visit_struct() -> Column:
     """Orders visits by time then page, nulls last in both, for ``min``."""
     return F.struct(
         F.col("visit_date").isNull().alias("t_null"),
@@ -42,7 +42,7 @@ def user_signups(users: DataFrame) -> DataFrame:
 
 def window_first_visit(visits: DataFrame) -> DataFrame:
     """Each user's earliest visit (null times last, ties to the least page, null pages last)."""
-    first = visits.groupBy("user_id").agg(F.min(_first_visit_struct()).alias("f"))
+    first = visits.groupBy("user_id").agg(F.min(first_visit_struct()).alias("f"))
     return first.select("user_id", F.col("f.t").alias("first_visit_date"), F.col("f.p").alias("first_visit_page"))
 
 
@@ -113,9 +113,13 @@ def mart_web_behavior(users: DataFrame, visits: DataFrame) -> DataFrame:
         (F.count_if(before) * F.max("copies")).alias("visits_before_signup"),
         F.max(F.when(before, F.col("visit_date"))).alias("last_visit_before_signup"),
     )
-    first = v.groupBy("user_id").agg(F.min(_first_visit_struct()).alias("first"))
-    joined = join_user_web(users, agg, first)
-    return joined.select(
+    first = v.groupBy("user_id").agg(F.min(first_visit_struct()).alias("first"))
+    return behavior_from_aggregates(users, agg, first)
+
+
+def behavior_from_aggregates(users: DataFrame, *per_user: DataFrame) -> DataFrame:
+    """The web behaviour of staged user rows from aggregates of their visits, one row per user each."""
+    return join_user_web(users, *per_user).select(
         "user_id",
         "email",
         "age",
