@@ -9,7 +9,8 @@ import datetime as dt
 
 import pytest
 
-from cohortlake.operators import quality, web
+from cohortlake.functions.expressions import percentage
+from cohortlake.operators import audits, email, quality, subscriptions, web
 from cohortlake.plans.models import Models
 from cohortlake.sources.raw import RawTables
 from cohortlake.sources.schemas import RAW_SCHEMAS
@@ -176,3 +177,84 @@ def test_quality_report_finds_the_five_planted_failures(models):
         ("mart_campaign_analytics", "daily_clicks", "not_null"),
         ("mart_campaign_analytics", "daily_cost", "not_null"),
     }
+
+
+def _rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=str)
+
+
+def test_event_counts_per_user_and_campaign(models):
+    assert _rows(email.agg_email_pivot(models["int_email_funnel"])) == [
+        ("1", "welcome", 3, 2, 3, 1, 1, 1, D(2023, 1, 2), D(2023, 1, 4)),
+        ("2", "promo", 0, 0, 1, 0, 0, 0, None, None),
+        ("6", "promo", 1, 0, 0, 0, 0, 0, D(2023, 1, 5), D(2023, 1, 5)),
+    ]
+
+
+def test_users_who_never_opened(models):
+    counts = models["mart_email_engagement"].selectExpr("* except (total_opened)", "if(user_id = '1', 0L, total_opened) as total_opened")
+    assert _rows(email.email_never_opened_users(counts)) == [("1", "welcome", 3, 2, D(2023, 1, 4))]
+    assert _rows(email.email_never_opened_users(models["mart_email_engagement"])) == []
+
+
+def test_first_visit_and_visits_before_signup(models):
+    users, visits = models["stg_users"], models["stg_visits"]
+    late = T(2022, 12, 31, 23, 59)
+    assert _rows(web.window_first_visit(visits)) == [
+        ("1", late, "/home"), ("2", T(2022, 12, 22, 9), "/home,/courses"), ("6", T(2023, 1, 1), "/home"), ("9", T(2023, 1, 1), "/home"),
+    ]
+    # a visit at the very moment of signup counts
+    before = web.join_visits_before_signup(visits, users).select("user_id", "visit_date", "webpages")
+    assert _rows(before) == [("1", late, "/home"), ("1", late, "/pricing"), ("1", T(2023, 1, 1, 23, 30), "/signup")]
+    assert _rows(web.visits_before_signup(users, visits)) == [("1", 3, late, T(2023, 1, 1, 23, 30))]
+    # a user row that is there twice doubles the pairs
+    assert _rows(web.visits_before_signup(users.unionByName(users), visits)) == [("1", 6, late, T(2023, 1, 1, 23, 30))]
+
+
+def test_visits_repeat_once_per_conversion(models):
+    flags = web.visit_conversion_flags(models["stg_visits"], models["stg_conversions"])
+    got = [(r.user_id, r.webpages, r.converted, r["count"]) for r in flags.groupBy("user_id", "webpages", "visit_date", "converted").count().collect()]
+    assert sorted(got) == [
+        ("1", "/home", True, 2), ("1", "/home", True, 2), ("1", "/pricing", True, 2), ("1", "/signup", True, 2),
+        ("2", "/home,/courses", True, 1), ("6", "/home", True, 1), ("9", "/home", False, 1),
+    ]
+
+
+def test_landing_pages(models):
+    got = {r.first_visit_page: tuple(r)[1:] for r in web.landing_page_trial_rates(models["mart_web_behavior"]).collect()}
+    assert got == {"/home": (1, 1, 100.0, 1), "/home,/courses": (1, 1, 100.0, -2)}
+
+
+def test_funnel_segments_and_durations(models):
+    funnel = models["mart_subscription_funnel"]
+    assert _rows(subscriptions.funnel_by_segment(funnel)) == [
+        ("organic", "EMAIL", 1, 0, 0, 1, 0, 0.0), ("paid", "EMAIL", 1, 0, 0, 0, 1, 100.0), ("unknown", "EMAIL", 3, 1, 1, 0, 1, 33.33),
+    ]
+    assert _rows(subscriptions.funnel_duration_percentiles(funnel)) == [
+        ("days_3m_to_12m", 1, 90, 90, 90, 90, 90, 90),
+        ("days_signup_to_12m", 2, 28, 28, 28, 98, 98, 98),
+        ("days_signup_to_3m", 2, 8, 8, 8, 11, 11, 11),
+        ("days_signup_to_trial", 3, 0, 0, 1, 4, 4, 4),
+        ("days_trial_to_3m", 2, 7, 7, 7, 7, 7, 7),
+    ]
+
+
+def test_combined_user_rows(models):
+    assert _rows(audits.user_360(models)) == [
+        ("1", "paid", "4_yearly", "active_yearly", 2, 4, "/home", 3, 1, 3, 3, 1, 150.0),
+        ("2", "organic", "3_monthly", "active_monthly", 1, 1, "/home,/courses", 0, 1, 0, 1, 0, 0.0),
+        ("3", "organic", "2_trial", "active_trial", 1, 0, None, 0, 0, 0, 0, 0, 0.0),
+        ("4", "organic", "1_signup", "churned", 0, 0, None, 0, 0, 0, 0, 0, 0.0),
+        ("5", "organic", "4_yearly", "churned", 0, 0, None, 0, 0, 0, 0, 0, 0.0),
+    ]
+
+
+def test_repeated_keys_and_unlisted_values(models):
+    assert _rows(quality.dq_unique_keys(models)) == [("stg_campaigns", "campaign_id", "2", 2)]
+    assert _rows(quality.dq_accepted_values_failures(models)) == [("stg_conversions", "conversion_type", "paid ", 1)]
+
+
+def test_a_ratio_without_denominator_is_null_or_zero(spark):
+    rows = spark.createDataFrame([(1, 3), (0, 0), (2, None)], "part long, whole long")
+    got = rows.select(percentage("part", "whole", zero_when_undefined=False), percentage("part", "whole")).collect()
+    assert [tuple(r) for r in got] == [(33.33, 33.33), (None, 0.0), (None, 0.0)]
