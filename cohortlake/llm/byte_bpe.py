@@ -33,6 +33,8 @@ from .rowwise import append_columns
 #: The split pattern that the rank files are made for.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+ENCODED = [StructField("ids", BinaryType()), StructField("decoded", BinaryType())]
+
 
 @lru_cache(maxsize=4)
 def load_encoding(ranks_path: str, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
@@ -46,6 +48,11 @@ def _ids(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
     return np.array(encoding.encode_ordinary(text), dtype="<u4")
 
 
+def decode_bytes(ids: bytes, encoding: tiktoken.Encoding) -> bytes:
+    """The bytes that ids, given as little-endian 32-bit integers, stand for."""
+    return encoding.decode_bytes(np.frombuffer(ids, "<u4").tolist())
+
+
 def shared_boundaries(text: str, start: int, windows: list[tuple[int, int]], pattern: str) -> list[int]:
     """Positions in ``windows`` of the whole text where pre-tokenising ``text`` from ``start`` begins a pre-token.
 
@@ -132,7 +139,8 @@ def _encode_long(docs: DataFrame, keep: list[str], ranks_path: str, pattern: str
         if ids is None:
             parts = table.column("text").to_pylist()
             ids = _ids(load_encoding(ranks_path, pattern), "".join([p[:chunk_chars] for p in parts]))
-        return pa.table([table.column("row").slice(0, 1), pa.array([ids.tobytes()], pa.binary())], names=["row", "ids"])
+        decoded = decode_bytes(ids.tobytes(), load_encoding(ranks_path, pattern))
+        return pa.table([table.column("row").slice(0, 1), pa.array([ids.tobytes()], pa.binary()), pa.array([decoded], pa.binary())], names=["row", "ids", "decoded"])
 
     encoded = [StructField(name, BinaryType()) for name in ("ids", "cuts", "before")]
     return (
@@ -140,40 +148,34 @@ def _encode_long(docs: DataFrame, keep: list[str], ranks_path: str, pattern: str
         .repartition("text_key", "part")
         .mapInArrow(encode, StructType([row, *cut_fields, *encoded]))
         .groupBy("text_key")
-        .applyInArrow(join, StructType([row, StructField("ids", BinaryType())]))
+        .applyInArrow(join, StructType([row, *ENCODED]))
     )
 
 
 def encode(
     docs: DataFrame, keep: list[str], ranks_path: str, pattern: str = SPLIT_PATTERN, chunk_chars: int = 50_000, overlap: int = 2_000
 ) -> DataFrame:
-    """(row, ids): the ``keep`` columns of each row and the ids of its ``text`` as little-endian 32-bit integers."""
+    """(row, ids, decoded): the ``keep`` columns of each row, the ids of its ``text`` and the bytes that these stand for.
+
+    Ids are little-endian 32-bit integers.  Decoding them in the same step spares a second
+    process with the vocabulary on every core.
+    """
     if overlap > chunk_chars:
         raise ValueError("the overlap must not be longer than a chunk")
 
     def whole(texts: pa.Array) -> list[pa.Array]:
         encoding = load_encoding(ranks_path, pattern)
-        return [pa.array([_ids(encoding, t or "").tobytes() for t in texts.to_pylist()], pa.binary())]
+        ids = [_ids(encoding, t or "").tobytes() for t in texts.to_pylist()]
+        return [pa.array(ids, pa.binary()), pa.array([decode_bytes(i, encoding) for i in ids], pa.binary())]
 
     is_long = F.coalesce(F.length("text") > chunk_chars, F.lit(False))
-    short = append_columns(docs.where(~is_long), keep, [F.col("text")], [StructField("ids", BinaryType())], whole)
+    short = append_columns(docs.where(~is_long), keep, [F.col("text")], ENCODED, whole)
     return short.unionByName(_encode_long(docs.where(is_long), keep, ranks_path, pattern, chunk_chars, overlap))
 
 
-def decode(encoded: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """(row, ids, decoded): each row's ids and the bytes they stand for."""
-
-    def bytes_of(ids: pa.Array) -> list[pa.Array]:
-        encoding = load_encoding(ranks_path, pattern)
-        return [ids, pa.array([encoding.decode_bytes(np.frombuffer(i, "<u4").tolist()) for i in ids.to_pylist()], pa.binary())]
-
-    fields = [StructField("ids", BinaryType()), StructField("decoded", BinaryType())]
-    return append_columns(encoded.select("row.*", F.col("ids").alias("__ids")), encoded.schema["row"].dataType.names, [F.col("__ids")], fields, bytes_of)
-
-
 def digests(docs: DataFrame, ranks_path: str) -> DataFrame:
     """Per document: number of tokens, SHA-256 of its ids and of the decoded bytes."""
-    return decode(encode(docs, ["doc_id"], ranks_path), ranks_path).select(
+    return encode(docs, ["doc_id"], ranks_path).select(
         "row.doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
@@ -184,6 +186,6 @@ def digests(docs: DataFrame, ranks_path: str) -> DataFrame:
 def encoded_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
     """(doc_id, lang, source, n_tokens, ids, is_exact): token ids, and whether they decode to the text's own bytes."""
     sized = docs.select("doc_id", "lang", "source", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"), "text")
-    decoded = decode(encode(sized, ["doc_id", "lang", "source", "digest"], ranks_path), ranks_path)
+    decoded = encode(sized, ["doc_id", "lang", "source", "digest"], ranks_path)
     is_exact = (F.sha2("decoded", 256) == F.col("row.digest")).alias("is_exact")
     return decoded.select("row.doc_id", "row.lang", "row.source", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", is_exact)

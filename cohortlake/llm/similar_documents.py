@@ -43,6 +43,8 @@ SHINGLE = 5
 PERCENT = 75
 #: Shingles in more of the compared sets than this are frequent.
 RARE = 100
+#: The table that rules out texts before a join has two to this power bits (16 MB).
+LIKELY_BITS = 27
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -176,23 +178,64 @@ def find_signatures(described: DataFrame, sizes: DataFrame) -> DataFrame:
 
 
 def linked(names: np.ndarray, sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
-    """Pairs of names that connect all similar sets, compared through an index of their shingles."""
+    """Pairs of names that connect all similar sets, compared through an index of their shingles.
+
+    First every set that is similar to none before it is compared with all sets, and stands
+    for those like it.  Sets that stand for nothing can then only link different groups, for
+    which only the shingles count that more than one group has.
+    """
     sizes = np.array(list(map(len, sets)))
     _, place = np.unique(np.concatenate(sets), return_inverse=True)
     owner = np.repeat(np.arange(len(sets)), sizes)
-    by_shingle = owner[np.argsort(place, kind="stable")]
-    ends = np.cumsum(np.bincount(place))
+    order = np.argsort(place, kind="stable")
+    by_shingle, ends = owner[order], np.cumsum(np.bincount(place))
     starts = np.concatenate([[0], ends[:-1]])
-    label = np.arange(len(sets))
-    for one, shingles in enumerate(np.split(place, np.cumsum(sizes)[:-1])):
+    first = np.concatenate([[0], np.cumsum(sizes)])
+    label = np.full(len(sets), -1)
+
+    def similar_to(one: int, shingles: np.ndarray) -> np.ndarray:
         n = ends[shingles] - starts[shingles]
         at = np.repeat(starts[shingles] - np.cumsum(n) + n, n) + np.arange(n.sum())
         common = np.bincount(by_shingle[at], minlength=len(sets))
-        similar = np.flatnonzero(100 * common >= PERCENT * (sizes + sizes[one] - common))
-        for other in np.unique(label[similar]).tolist():
-            if other != label[one]:
-                yield int(names[one]), int(names[other])
-                label[label == other] = label[one]
+        return np.flatnonzero(100 * common >= PERCENT * (sizes + sizes[one] - common))
+
+    def join(one: int, similar: np.ndarray) -> Iterator[tuple[int, int]]:
+        for group, at in zip(*np.unique(label[similar], return_index=True), strict=True):
+            if group not in (-1, label[one]):
+                yield int(names[one]), int(names[similar[at]])
+                label[label == group] = label[one]
+
+    stands = np.zeros(len(sets), bool)
+    for one in range(len(sets)):
+        if label[one] == -1:
+            stands[one], label[one] = True, one
+            similar = similar_to(one, place[first[one] : first[one + 1]])
+            new = similar[label[similar] == -1]
+            yield from ((int(names[one]), int(names[other])) for other in new)
+            label[new] = one
+            yield from join(one, similar)
+
+    groups = label[by_shingle]
+    mixed = np.minimum.reduceat(groups, starts) != np.maximum.reduceat(groups, starts)
+    n_mixed = np.bincount(owner[mixed[place]], minlength=len(sets))
+    for one in np.flatnonzero(~stands & (100 * n_mixed >= PERCENT * sizes)):
+        shingles = place[first[one] : first[one + 1]]
+        yield from join(one, similar_to(one, shingles[mixed[shingles]]))
+
+
+def likely(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose id may be in ``ids``: all that are, and few others.
+
+    A table of ``LIKELY_BITS`` bits, whatever the number of ids, keeps most other texts out of
+    the join that follows.  With very many ids it lets more pass.
+    """
+    place = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - LIKELY_BITS)
+    marked = ids.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket"))
+    bits = marked.agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    position = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(position / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    kept = docs.join(F.broadcast(bits), F.bitmap_bucket_number(place) == F.col("bucket"))
+    return kept.where(F.getbit(byte, (position % 8).cast("int")) == 1).drop("bucket", "bits")
 
 
 def block_sets(docs: DataFrame, places: DataFrame) -> DataFrame:
@@ -203,7 +246,9 @@ def block_sets(docs: DataFrame, places: DataFrame) -> DataFrame:
         return [pa.array(map(set_name, sets), pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))]
 
     fields = [StructField("name", LongType()), StructField("shingles", ArrayType(LongType()))]
-    sets = append_columns(docs.select("doc_id", "text").join(places, "doc_id"), ["node", "blocks"], [F.col("text")], fields, read)
+    places = write_once(places, "places")
+    texts = likely(docs.select("doc_id", "text"), places.select("doc_id"))
+    sets = append_columns(texts.join(places, "doc_id"), ["node", "blocks"], [F.col("text")], fields, read)
     return sets.where("name = row.node").select("row.node", F.explode("row.blocks").alias("block"), "shingles")
 
 

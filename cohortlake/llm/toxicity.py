@@ -127,13 +127,17 @@ class ExampleIndex:
         best, cosines = np.empty(0, np.int64), np.empty(0)
         done, step = 0, 8
         while done < len(order) and (len(best) < k or bounds[order[done]] >= cosines[-1]):
-            cells = (terms[:, None] * self.n_blocks + order[done : done + step]).ravel()
+            blocks = np.sort(order[done : done + step])
+            cells = (terms[:, None] * self.n_blocks + blocks).ravel()
             n = self.first[cells + 1] - self.first[cells]
             postings = np.repeat(self.first[cells] - np.cumsum(n) + n, n) + np.arange(n.sum())
-            share = np.repeat(np.repeat(weights, len(cells) // len(terms)), n) * self.weight[postings]
-            scores = np.bincount(self.example[postings], share, minlength=len(self.ids))
+            share = np.repeat(np.repeat(weights, len(blocks)), n) * self.weight[postings]
+            # Scores are kept for the examples of these blocks only, however many there are in all.
+            place = np.repeat(np.tile(np.arange(len(blocks)) * BLOCK, len(terms)), n) + self.example[postings] % BLOCK
+            scores = np.bincount(place, share)
             found = np.flatnonzero(scores >= (cosines[-1] if len(best) == k else np.finfo(float).tiny))
-            best, cosines = np.concatenate([best, found]), np.concatenate([cosines, scores[found]])
+            best = np.concatenate([best, blocks[found // BLOCK] * BLOCK + found % BLOCK])
+            cosines = np.concatenate([cosines, scores[found]])
             top = np.lexsort((best, -cosines))[:k]
             best, cosines = best[top], cosines[top]
             done, step = done + step, 2 * step

@@ -33,7 +33,7 @@ def test_ids_of_chunked_texts_equal_those_of_whole_texts(docs):
     encoding = byte_bpe.load_encoding(path)
     for size, overlap in ((50_000, 2_000), (64, 20)):
         encoded = byte_bpe.encode(docs, ["doc_id", "row"], path, chunk_chars=size, overlap=overlap)
-        got = {r.row.doc_id: (np.frombuffer(r.ids, "<u4").tolist(), bytes(r.decoded)) for r in byte_bpe.decode(encoded, path).collect()}
+        got = {r.row.doc_id: (np.frombuffer(r.ids, "<u4").tolist(), bytes(r.decoded)) for r in encoded.collect()}
         assert got == {i: (encoding.encode_ordinary(t or ""), (t or "").encode()) for i, t in enumerate(TEXTS)}
     row = byte_bpe.digests(docs.where("doc_id = 5"), path).first()
     ids = np.array(encoding.encode_ordinary(TEXTS[5]), "<u4")
