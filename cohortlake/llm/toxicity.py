@@ -6,7 +6,8 @@ terms that tell the labels apart best make up the vocabulary.  Examples with at
 such term form an inverted index, cut into blocks with the greatest weight of every term
 per block.  A document looks at blocks in the order of their best possible cosine and
 stops when no block can still reach its ``neighbours`` best examples, so the neighbours
-found are exact.  They vote with weight cosine, corrected for how strongly each label was
+found are exact; where more examples are equally near than are needed, they share the
+places left.  They vote with weight cosine, corrected for how strongly each label was
 sampled, next to a fixed weight for the rate among examples without any known term.
 
 Every text is read whole.  Null, empty and term-free texts get that base rate.  Without
@@ -31,6 +32,8 @@ from .word_hashes import ASCII_PUNCTUATION, WHITE_SPACE, WordTable, slices, word
 TABLE = WordTable(WHITE_SPACE + ASCII_PUNCTUATION)
 STEMS = (4, 5, 6)
 BLOCK = 64
+#: Nearest examples that are named with a score.
+EVIDENCE = 3
 
 
 def text_terms(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -101,47 +104,55 @@ class Vectors:
 
 
 class ExampleIndex:
-    """Postings of the labelled examples by term, with the greatest weight of a term in each block of examples."""
+    """An inverted index of the labelled examples: for every term the blocks it occurs in, its weights there and the greatest of them.
+
+    Examples with equal vectors, such as copies, stand in the index once, with their number.
+    """
 
     def __init__(self, n_terms: int, examples: list[tuple[int, int, np.ndarray, np.ndarray]], vote: tuple[float, float], base: float):
-        examples = sorted(examples, key=lambda e: (e[2][np.argmax(e[3])], e[0]))  # examples with the same main term share blocks
-        self.ids = np.array([e[0] for e in examples], np.int64)
-        self.toxic = np.array([e[1] for e in examples], bool)
-        self.vote = np.where(self.toxic, vote[1], vote[0])
+        alike: dict[bytes, list[tuple[int, int, np.ndarray, np.ndarray]]] = {}
+        for example in sorted(examples, key=lambda e: e[0]):
+            alike.setdefault(example[2].tobytes() + example[3].tobytes(), []).append(example)
+        groups = sorted(alike.values(), key=lambda g: (g[0][2][np.argmax(g[0][3])], g[0][0]))  # those with the same main term share blocks
+        self.ids = [[e[0] for e in group[:EVIDENCE]] for group in groups]
+        self.n = np.array([len(group) for group in groups], np.int64)
+        toxic = np.array([sum(e[1] for e in group) for group in groups], np.int64)
+        self.toxic_vote = toxic * vote[1] / np.maximum(self.n, 1)  # of an example of the group, on average
+        self.clean_vote = (self.n - toxic) * vote[0] / np.maximum(self.n, 1)
         self.base = base
-        term = np.concatenate([e[2] for e in examples]) if examples else np.empty(0, np.int64)
-        example = np.repeat(np.arange(len(examples)), [len(e[2]) for e in examples])
-        weight = np.concatenate([e[3] for e in examples]) if examples else np.empty(0)
-        order = np.lexsort((example, term))
-        self.example, self.weight = example[order], weight[order]
-        self.n_blocks = -(-len(examples) // BLOCK)
-        cell = term[order] * self.n_blocks + self.example // BLOCK
-        self.first = np.searchsorted(cell, np.arange(n_terms * self.n_blocks + 1))  # of each term in each block
-        self.block_max = np.zeros((n_terms, self.n_blocks), np.float32)
-        np.maximum.at(self.block_max, (term, example // BLOCK), np.nextafter(weight.astype(np.float32), np.float32(2)))
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` examples with the greatest cosine above 0, ties by place, and their cosines."""
+        term = np.concatenate([g[0][2] for g in groups]) if groups else np.empty(0, np.int64)
+        place = np.repeat(np.arange(len(groups)), [len(g[0][2]) for g in groups])
+        weight = np.concatenate([g[0][3] for g in groups]) if groups else np.empty(0)
+        self.n_blocks = -(-len(groups) // BLOCK)
+        # A row of weights for every term and block where the term occurs; row 0 stands for all others.
+        cells, row = np.unique(term * self.n_blocks + place // BLOCK, return_inverse=True)
+        self.rows = np.zeros((len(cells) + 1, BLOCK), np.float32)
+        self.rows[row + 1, place % BLOCK] = weight
+        self.row_of = np.zeros((n_terms, self.n_blocks), np.int32)
+        self.row_of.ravel()[cells] = np.arange(1, len(cells) + 1)
+        self.block_max = self.rows.max(axis=1)[self.row_of] * np.float32(1.00001)
+
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Groups of the ``k`` examples with the greatest cosine above 0, their cosines, and how many of each group are among the ``k``."""
+        weights = weights.astype(np.float32)
         bounds = weights @ self.block_max[terms]
         order = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds > 0)]
         best, cosines = np.empty(0, np.int64), np.empty(0)
-        done, step = 0, 8
-        while done < len(order) and (len(best) < k or bounds[order[done]] >= cosines[-1]):
+        done, step, least = 0, 8, np.finfo(np.float32).tiny
+        while done < len(order) and bounds[order[done]] >= least:
             blocks = np.sort(order[done : done + step])
-            cells = (terms[:, None] * self.n_blocks + blocks).ravel()
-            n = self.first[cells + 1] - self.first[cells]
-            postings = np.repeat(self.first[cells] - np.cumsum(n) + n, n) + np.arange(n.sum())
-            share = np.repeat(np.repeat(weights, len(blocks)), n) * self.weight[postings]
-            # Scores are kept for the examples of these blocks only, however many there are in all.
-            place = np.repeat(np.tile(np.arange(len(blocks)) * BLOCK, len(terms)), n) + self.example[postings] % BLOCK
-            scores = np.bincount(place, share)
-            found = np.flatnonzero(scores >= (cosines[-1] if len(best) == k else np.finfo(float).tiny))
+            scores = weights @ self.rows[self.row_of[terms[:, None], blocks]].reshape(len(terms), -1)
+            found = np.flatnonzero(scores >= least)
             best = np.concatenate([best, blocks[found // BLOCK] * BLOCK + found % BLOCK])
             cosines = np.concatenate([cosines, scores[found]])
             top = np.lexsort((best, -cosines))[:k]
             best, cosines = best[top], cosines[top]
+            enough = int(np.searchsorted(np.cumsum(self.n[best]), k))
+            if enough < len(best):
+                best, cosines, least = best[: enough + 1], cosines[: enough + 1], cosines[enough]
             done, step = done + step, 2 * step
-        return best, cosines
+        before = np.cumsum(self.n[best]) - self.n[best]
+        return best, cosines, np.minimum(self.n[best], k - before)
 
 
 class ToxicityModel:
@@ -150,14 +161,15 @@ class ToxicityModel:
 
     def scores(self, texts: pa.Array) -> Iterator[tuple[float, list[int]]]:
         """Score and nearest example ids of every text."""
+        index, weight = self.index, self.base_weight
         for terms, weights in self.vectors.of(texts):
             if not len(terms):
-                yield self.index.base, []
+                yield index.base, []
                 continue
-            near, cosines = self.index.nearest(terms, weights, self.neighbours)
-            votes = cosines * self.index.vote[near]
-            weight = self.base_weight
-            yield float((votes[self.index.toxic[near]].sum() + weight * self.index.base) / (votes.sum() + weight)), self.index.ids[near[:3]].tolist()
+            near, cosines, n = index.nearest(terms, weights, self.neighbours)
+            toxic, clean = (cosines * n * index.toxic_vote[near]).sum(), (cosines * n * index.clean_vote[near]).sum()
+            evidence = [example for group in near[:EVIDENCE] for example in index.ids[group]][:EVIDENCE]
+            yield float((toxic + weight * index.base) / (toxic + clean + weight)), evidence
 
 
 def learn_toxicity(

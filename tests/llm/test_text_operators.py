@@ -131,16 +131,18 @@ def test_nearest_examples_equal_a_full_comparison():
     for i in range(500):
         terms = np.sort(rng.choice(50, rng.integers(1, 8), replace=False))
         weights = rng.random(len(terms))
-        examples.append((i, i % 2, terms, weights / np.sqrt((weights**2).sum())))
+        examples.append((i, i % 2, terms, weights / np.sqrt((weights**2).sum())) if i % 3 else (i, i % 2, *examples[i // 2][2:]) if i else (0, 0, np.array([1]), np.array([1.0])))
     index = toxicity.ExampleIndex(50, examples, (1.0, 1.0), 0.1)
     dense = np.zeros((500, 50))
     for i, _, terms, weights in examples:
         dense[i, terms] = weights
     for _, _, terms, weights in examples[:60]:
-        near, cosines = index.nearest(terms, weights, 15)
+        near, cosines, n = index.nearest(terms, weights, 15)
+        each = np.repeat(cosines, n)
         want = np.sort(dense[:, terms] @ weights)[::-1][:15]
-        assert np.allclose(cosines, want[: len(cosines)]) and (len(cosines) == 15 or want[len(cosines)] <= 0)
-        assert np.allclose(dense[index.ids[near]][:, terms] @ weights, cosines)
+        assert np.allclose(each, want[: len(each)]) and (len(each) == 15 or want[len(each)] <= 0)
+        for group, cosine in zip(near, cosines):
+            assert np.allclose(dense[index.ids[group]][:, terms] @ weights, cosine)
 
 
 def test_toxic_and_foreign_documents_are_told_apart(spark):
