@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import audits, campaigns, email, journeys, quality, subscriptions, web
+from .operators import activity, audits, campaigns, email, journeys, quality, subscriptions, web
 from .operators.subscriptions import DEFAULT_AS_OF, PRICE_12M, PRICE_3M
 from .plans import build
 from .plans.models import Models
@@ -480,3 +480,21 @@ def multi_touch_plan_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Plan revenue split over the campaign conversions and email clicks that came before each purchase."""
     m = _models(spark, source_dir)
     return journeys.multi_touch_plan_revenue(m["stg_users"], m["stg_conversions"], m["stg_email_clicked"], PRICE_3M, PRICE_12M)
+
+
+def rolling_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day: real users active on the site on it, within 7 and within 28 days."""
+    m = _models(spark, source_dir)
+    return activity.rolling_active_users(m["stg_users"], m["stg_visits"])
+
+
+def trial_to_plan_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of trial users still without a plan after each number of days, per acquisition channel."""
+    m = _models(spark, source_dir)
+    return activity.trial_to_plan_curve(m["stg_users"], m["stg_conversions"], DEFAULT_AS_OF)
+
+
+def engagement_by_subscription_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Visits, email opens and clicks by the subscription status that users held on the day."""
+    m = _models(spark, source_dir)
+    return activity.engagement_by_subscription_status(m["stg_users"], m["stg_visits"], m["stg_email_opened"], m["stg_email_clicked"], DEFAULT_AS_OF)
