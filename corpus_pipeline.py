@@ -1,8 +1,11 @@
 """Documents to token ids: toxic and unreadable texts, near copies and benchmark leaks are removed on the way.
 
 Each stage takes (spark, docs, source_dir) and returns a DataFrame, which is written as
-Parquet to the session's shared work folder and read again as the next stage's documents.
-A run can so be taken up after any stage, and a lost executor costs only running tasks.
+Parquet to the session's shared work folder and read again as the next stage's documents,
+so a lost executor costs only running tasks.  Every run starts anew in folders of its own.
+
+Null and empty texts have no language and go at the language stage; without documents every
+stage returns an empty table.
 """
 
 from __future__ import annotations
