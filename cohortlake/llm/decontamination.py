@@ -6,8 +6,10 @@ both and is unmarked on both sides is marked, again and again, down to ``min_mat
 words.  The share of the item's words under tiles is its coverage.  Since tiles may lie
 in any order, a passage whose sentences were reordered is still covered.
 
-Words are runs of letters and digits, ASCII letters in lower case; punctuation does not
-count.  Items shorter than ``min_match`` words are matched by their whole sequence.
+Words are runs of letters and digits of any script, ASCII letters in lower case; punctuation,
+typographic or not, does not count.  Items shorter than ``min_match`` words are matched by their
+whole sequence; they are reported, but no document is removed for them alone.  Of items
+that are equally well covered, the one with the longest tile and then the least id is named.
 
 Benchmark items are processed in blocks of at most ``block_words`` words, one pass over
 the documents for each, so what every task holds is bounded however large the benchmark
@@ -22,7 +24,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
@@ -90,9 +92,26 @@ class Items:
                 length = min(min_match, len(item))
                 for seed in sequences(item, length).tolist():
                     self.by_seed[length][seed].add(k)
+        # The seed that begins at each word of each item, 0 where none does, to see how much of an item a text can cover.
+        self.size = np.array(list(map(len, self.words)), np.int64)
+        self.start = np.cumsum(self.size) - self.size
+        self.begins = np.zeros(int(self.size.sum()), np.uint64)
+        for item, start in zip(self.words, self.start):
+            if len(item):
+                seeds = sequences(item, min(min_match, len(item)))
+                self.begins[start : start + len(seeds)] = seeds
         self.seeds = {length: np.array(sorted(seeds), np.uint64) for length, seeds in self.by_seed.items()}
         self.by_seed = {length: dict(seeds) for length, seeds in self.by_seed.items()}
 
+    def coverable(self, items: np.ndarray, seeds: np.ndarray, length: int, min_coverage: float) -> list[int]:
+        """Those of the ``items`` that have enough words under ``seeds``; tiles lie nowhere else."""
+        size = self.size[items]
+        offset = np.cumsum(size) - size
+        hits = np.isin(self.begins[np.repeat(self.start[items] - offset, size) + np.arange(size.sum())], seeds)
+        so_far = np.concatenate([np.zeros(length, np.int64), np.cumsum(hits)])
+        under = so_far[length:] > so_far[:-length]
+        return items[np.add.reduceat(under.astype(np.int64), offset) >= min_coverage * size].tolist()
+
     def matches(self, texts: pa.Array, min_coverage: float) -> Iterator[tuple[int, int, float, int, int]]:
         """(row, item id, coverage, tiles, longest tile) of each text and item that match."""
         hashes, first = words(texts, TABLE)
@@ -104,21 +123,30 @@ class Items:
             hits, rows = hits[inside], rows[inside]
             for row in np.unique(rows).tolist():
                 at = hits[rows == row]
-                candidates = set().union(*(self.by_seed[length][s] for s in set(runs[at].tolist())))
+                found = np.unique(runs[at])
+                sharing = np.array(sorted(set().union(*(self.by_seed[length][s] for s in found.tolist()))))
+                candidates = self.coverable(sharing, found, length, min_coverage)
+                if not candidates:
+                    continue
                 # Only words under a seed can be tiled; a gap between them becomes one word that matches nothing.
                 under = np.unique((at[:, None] + np.arange(length)).ravel())
                 text = np.insert(hashes[under], np.flatnonzero(np.diff(under) > 1) + 1, 0)
-                for k in sorted(candidates):
+                for k in candidates:
                     tiles = tile(self.words[k], text, length)
                     coverage = sum(tiles) / len(self.words[k])
                     if coverage >= min_coverage:
                         yield row, self.ids[k], coverage, len(tiles), tiles[0]
 
 
+def _plain(text: str) -> Column:
+    """The text with a space for everything between its words."""
+    return F.regexp_replace(text, r"[^\p{L}\p{M}\p{N}]+", " ")
+
+
 def item_blocks(benchmark: DataFrame, block_words: int) -> Iterator[tuple[list[int], pa.Array]]:
     """(item ids, texts) of the benchmark in blocks of about ``block_words`` words, streamed to the driver."""
     ids, texts, size = [], [], 0
-    for r in benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null").toLocalIterator():
+    for r in benchmark.select(F.col("item_id").cast("long"), _plain("text").alias("text")).where("text is not null").toLocalIterator():
         n = r.text.count(" ") + 1
         if ids and size + n > block_words:
             yield ids, pa.array(texts, pa.string())
@@ -143,7 +171,7 @@ def _search(docs: DataFrame, block: tuple[list[int], pa.Array], min_match: int,
                 begin += len(part)
             if clean:
                 kept = np.ones(batch.num_rows, bool)
-                kept[[f[0] for f in found]] = False
+                kept[[row for row, *_, longest in found if longest >= min_match]] = False
                 yield batch.filter(pa.array(kept))
             elif found:
                 rows, *columns = zip(*found, strict=True)
@@ -154,7 +182,7 @@ def _search(docs: DataFrame, block: tuple[list[int], pa.Array], min_match: int,
 
 
 def _packed(docs: DataFrame, keep: list[str]) -> DataFrame:
-    return docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), F.col("text").alias("text"))
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), _plain("text").alias("text"))
 
 
 def contaminated(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -75,10 +76,32 @@ def test_benchmark_items_are_found_whole_and_reordered(spark):
         found = decontamination.contaminated(docs, benchmark, ["doc_id"], block_words=block).collect()
         assert {(r.row.doc_id, r.item_id, r.coverage, r.n_tiles) for r in found} == {(1, 1, 1.0, 1), (2, 1, 1.0, 2), (7, 4, 1.0, 1)}
     clean = decontamination.without_contaminated(docs, benchmark)
-    assert clean.columns == docs.columns and sorted(r.doc_id for r in clean.collect()) == [3, 4, 5, 6]
+    assert clean.columns == docs.columns and sorted(r.doc_id for r in clean.collect()) == [3, 4, 5, 6, 7]  # two words alone remove nothing
     assert decontamination.contaminated_documents(docs, benchmark.limit(0)).collect() == []
 
 
+def test_typographic_punctuation_hides_no_benchmark_item(spark):
+    item = 'What is "the capital" of France - and who\'s its mayor... today?'
+    copy = "Quiz: What is \u201cthe capital\u201d of France \u2014 and who\u2019s its mayor\u2026 today? Tell me."
+    docs = spark.createDataFrame([(1, copy, "", "", "", ""), (2, "What is the weather of France?", "", "", "", "")], SCHEMA)
+    found = decontamination.contaminated_documents(docs, spark.createDataFrame([(9, item)], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id, r.coverage) for r in found] == [(1, 9, 1.0)]
+
+
+def test_items_with_one_stem_are_ruled_out_before_tiling():
+    stem = "which of the following statements about it is true"
+    texts = [f"{stem} {' '.join(f'w{RNG.randrange(9000)}' for _ in range(12))}" for _ in range(3000)]
+    items = decontamination.Items(list(range(3000)), pa.array(texts), 5)
+    text = f"intro words {stem} and then more {texts[77]} the end"
+    begin = time.perf_counter()
+    assert [m[:3] for m in items.matches(pa.array([text, stem]), 0.6)] == [(0, 77, 1.0)]
+    assert time.perf_counter() - begin < 0.5
+    for share in (0.3, 0.5):  # nothing is ruled out that tiling would find
+        hashes = decontamination.words(pa.array([text]), decontamination.TABLE)[0]
+        want = [k for k in range(200) if sum(decontamination.tile(items.words[k], hashes, 5)) >= share * len(items.words[k])]
+        assert [m[1] for m in items.matches(pa.array([text]), share) if m[1] < 200] == want
+
+
 def _statistics(text):
     words = [w for w in (text or "").translate({c: " " for c in range(9, 14)}).split(" ") if w]
     windows = Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
