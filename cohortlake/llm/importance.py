@@ -1,14 +1,16 @@
 """Choosing training documents that resemble a target, by importance resampling.
 
 Two generative models over hashed single words and word pairs are counted: one on all
-documents, one on a bounded sample of documents labelled good.  The sum of a text's
-log ratios between them is its importance weight, taken per feature so that long texts do
-not outweigh their content, times ``sharpness``.  Adding Gumbel noise and keeping the
-greatest sums draws a sample without replacement in proportion to the weights.  The
-noise comes from the document id, so every run, and every retried task, draws alike.
+documents, one on a bounded sample of documents labelled good.  A text's importance weight
+is the ratio of its probabilities under the two models; its logarithm is the sum of the log
+ratios of all its features.  Adding Gumbel noise to the logarithms and keeping the greatest
+sums draws a sample without replacement in proportion to the weights.  The noise comes from
+the document id, so every run, and every retried task, draws alike.
 
 The place of the cut is found by counting, digit by digit, without sorting the documents.
-Null and empty texts have weight 0.  Documents tied at the cut are all kept.
+Null and empty texts have the log weight 0.  Repeated rows get equal weights and noise, and
+documents tied at the cut are all kept.  An empty table gives an empty one; without good
+examples all buckets are equally likely under the target model.
 """
 
 from __future__ import annotations
@@ -70,15 +72,14 @@ def log_ratios(target: np.ndarray, raw: np.ndarray, smoothing: float = 1.0) -> n
 
 
 def importance(docs: DataFrame, keep: list[str], ratios: np.ndarray) -> DataFrame:
-    """(row, log_weight): the mean log ratio over the features of each text."""
+    """(row, log_weight): log of how much likelier each text is under the target model."""
     shared = docs.sparkSession.sparkContext.broadcast(ratios)
 
     def weigh(texts: pa.Array) -> list[pa.Array]:
-        sums, n = np.zeros(len(texts)), np.zeros(len(texts))
+        sums = np.zeros(len(texts))
         for buckets, owner in text_features(texts):
             sums += np.bincount(owner, shared.value[buckets], minlength=len(texts))
-            n += np.bincount(owner, minlength=len(texts))
-        return [pa.array(sums / np.maximum(n, 1))]
+        return [pa.array(sums)]
 
     return append_columns(docs, keep, [F.col("text")], [StructField("log_weight", DoubleType())], weigh)
 
@@ -101,7 +102,7 @@ def greatest_cut(rows: DataFrame, column: str, k: int, digit_bits: int = 12) ->
         shift, prefix = max(0, shift - digit_bits), value << min(digit_bits, shift)
 
 
-def resample(docs: DataFrame, labels: DataFrame, per_class: int = 20_000, share: float | None = None, sharpness: float = 100.0) -> DataFrame:
+def resample(docs: DataFrame, labels: DataFrame, per_class: int = 20_000, share: float | None = None) -> DataFrame:
     """Every document's weight, its weight with noise, and whether it is in the sample.
 
     ``share`` of the documents are drawn; by default the share that is good among the
@@ -110,9 +111,9 @@ def resample(docs: DataFrame, labels: DataFrame, per_class: int = 20_000, share:
     target = labelled_sample(docs, labels, "quality", per_class).where("label = 1")
     ratios = log_ratios(bucket_counts(target), bucket_counts(docs))
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit("noise"), "doc_id"), 11) + 0.5) / float(1 << 53)
-    noisy = F.col("log_weight") * sharpness - F.log(-F.log(uniform))
+    noisy = F.col("log_weight") - F.log(-F.log(uniform))
     # A long that orders as the sum does, to find the cut by counting.
-    place = F.round((F.greatest(F.lit(-1e6), F.least(F.lit(1e6), noisy)) + 1e6) * 1e9).cast("long")
+    place = F.round((F.greatest(F.lit(-1e9), F.least(F.lit(1e9), noisy)) + 1e9) * 1e9).cast("long")
     weighed = write_once(importance(docs, ["doc_id"], ratios).select("row.doc_id", "log_weight").select("*", noisy.alias("noisy_weight"), place.alias("place")), "importance")
     if share is None:
         share = labels.agg(F.avg("quality")).first()[0] or 0.0

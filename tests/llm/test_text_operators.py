@@ -47,6 +47,11 @@ def test_token_counts_equal_the_tokenizer(docs):
     got = {r.doc_id: (r.n_bytes, r.n_tokens, r.over_limit) for r in token_counts.document_token_counts(docs, path).collect()}
     want = {i: len(whole.encode(t or "", add_special_tokens=False).ids) for i, t in enumerate(TEXTS)}
     assert got == {i: (len((TEXTS[i] or "").encode()), n, n > 1024) for i, n in want.items()}
+    # Nearly all pre-tokens joined by shuffle, with repeated rows and columns named like those of the operator.
+    twice = docs.union(docs).withColumnRenamed("row", "number").withColumnRenamed("label", "rare")
+    few = token_counts.count_tokens(twice, ["doc_id", "number", "rare"], path, common=3).collect()
+    assert Counter((r.row.doc_id, r.n_tokens) for r in few) == {(i, n): 2 for i, n in want.items()}
+    assert token_counts.document_token_counts(docs.limit(0), path).count() == 0
 
 
 def test_shards_are_even_and_slots_have_no_gaps(spark):
@@ -148,6 +153,26 @@ def test_the_cut_of_the_sample_is_exact(spark):
     assert importance.greatest_cut(rows, "place", 304) is None
 
 
+def test_weights_are_the_ratio_of_the_two_models(spark):
+    texts = [None, "", "good words here", "good words here", "bad words", "good bad good bad " * 200]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(2, 1), (4, 0), (5, 0), (None, 1)], "doc_id long, quality int")
+
+    def features(text):
+        return [int(b) for buckets, _ in importance.text_features(pa.array([text], pa.string())) for b in buckets]
+
+    target, raw, size = Counter(features(texts[2])), Counter(b for t in texts for b in features(t)), 1 << importance.BUCKET_BITS
+
+    def log_share(counts, bucket):
+        return np.log((counts[bucket] + 1) / (counts.total() + size))
+
+    got = {r.doc_id: r for r in importance.resample(docs, labels, share=0.5).collect()}
+    assert [len(features(t)) for t in texts] == [0, 0, 5, 5, 3, 1599]
+    assert {i: r.log_weight for i, r in got.items()} == pytest.approx({i: sum(log_share(target, b) - log_share(raw, b) for b in features(t)) for i, t in enumerate(texts)})
+    assert {i for i, r in got.items() if r.kept} == set(sorted(got, key=lambda i: -got[i].noisy_weight)[:3])
+    assert importance.resample(docs.limit(0), labels).count() == 0
+
+
 def test_nearest_examples_equal_a_full_comparison():
     rng = np.random.default_rng(2)
     examples = []
