@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import activity, audits, campaigns, email, journeys, quality, subscriptions, web
+from .operators import activity, attribution, audits, campaigns, email, journeys, quality, subscriptions, web
 from .operators.subscriptions import DEFAULT_AS_OF, PRICE_12M, PRICE_3M
 from .plans import build
 from .plans.models import Models
@@ -498,3 +498,21 @@ def engagement_by_subscription_status(spark: SparkSession, source_dir: str) -> D
     """Visits, email opens and clicks by the subscription status that users held on the day."""
     m = _models(spark, source_dir)
     return activity.engagement_by_subscription_status(m["stg_users"], m["stg_visits"], m["stg_email_opened"], m["stg_email_clicked"], DEFAULT_AS_OF)
+
+
+def email_message_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Email funnel rates over single messages, so that repeated opens do not inflate them."""
+    m = _models(spark, source_dir)
+    return email.email_message_funnel(m["stg_users"], m["int_email_funnel"])
+
+
+def campaign_removal_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Plan buyers credited to ad and email campaigns by the purchases that would be lost without each."""
+    m = _models(spark, source_dir)
+    return attribution.campaign_removal_effect(m["stg_users"], m["stg_conversions"], m["stg_email_clicked"])
+
+
+def cohort_payback(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many months the plans of a month's new users take to pay back that month's ad spend."""
+    m = _models(spark, source_dir)
+    return attribution.cohort_payback(m["stg_users"], m["stg_campaign_performance"], DEFAULT_AS_OF, PRICE_3M, PRICE_12M)

@@ -8,7 +8,7 @@ users, so the join moves one row per (user, campaign) instead of one per event.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.expressions import percentage
@@ -134,3 +134,49 @@ def email_send_hour_open_rates(users: DataFrame, funnel: DataFrame) -> DataFrame
         F.dayofweek("first_send").alias("send_weekday"), F.hour("first_send").alias("send_hour")
     ).agg(F.count(F.lit(1)).alias("pairs"), F.count_if("opened").alias("opened_pairs"))
     return agg.select("send_weekday", "send_hour", "pairs", "opened_pairs", percentage("opened_pairs", "pairs").alias("open_rate"))
+
+
+def email_message_funnel(users: DataFrame, funnel: DataFrame) -> DataFrame:
+    """Per email campaign: real users' messages, how many got each response, and rates that never exceed 100.
+
+    An event belongs to the latest message of its user and campaign sent at or before it;
+    events without one are counted as unmatched.  A click implies an open, an open a delivery.
+    """
+    is_sent = F.col("email_status") == "sent"
+    events = (
+        funnel.join(users.select("user_id").distinct(), "user_id", "left_semi")
+        .groupBy("user_id", "emails", "event_timestamp", "email_status")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    so_far = Window.partitionBy("user_id", "emails").orderBy("event_timestamp", ~is_sent).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sent_at = F.last(F.when(is_sent, F.col("event_timestamp")), ignorenulls=True).over(so_far)
+
+    def has(*statuses: str) -> Column:
+        return F.bool_or(F.col("email_status").isin(*statuses))
+
+    messages = (
+        events.withColumn("sent_at", sent_at)
+        .groupBy("user_id", "emails", "sent_at")
+        .agg(
+            has("delivered", "opened", "clicked").alias("delivered"),
+            has("opened", "clicked").alias("opened"),
+            has("clicked").alias("clicked"),
+            has("bounced").alias("bounced"),
+            has("spam").alias("spam"),
+            F.sum("n").alias("n"),
+        )
+    )
+    matched = F.col("sent_at").isNotNull()
+    responses = ("delivered", "opened", "clicked", "bounced", "spam")
+    counts = messages.groupBy("emails").agg(
+        F.count_if(matched).alias("total_sent"),
+        *[F.count_if(matched & F.col(r)).alias(f"total_{r}") for r in responses],
+        F.coalesce(F.sum(F.when(~matched, F.col("n"))), F.lit(0)).alias("unmatched_events"),
+    )
+    return counts.select(
+        F.col("emails").alias("email_campaign"),
+        F.col("total_sent").alias("messages"),
+        *[F.col(f"total_{r}").alias(r) for r in responses],
+        "unmatched_events",
+        *email_rates(),
+    )
