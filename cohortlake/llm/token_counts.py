@@ -101,14 +101,29 @@ def piece_table(docs: DataFrame, tokenizer_path: str, held: int = 200_000) -> Da
     return append_columns(distinct, ["pre_token", "occurrences"], [F.col("pre_token")], [StructField("pieces", LongType())], cut).select("row.*", "pieces")
 
 
-def count_tokens(docs: DataFrame, keep: list[str], tokenizer_path: str, common: int = 50_000) -> DataFrame:
+def most_frequent(table: DataFrame, most: int) -> DataFrame:
+    """(pre_token, pieces) of the most frequent short pre-tokens, never more than ``most``.
+
+    They are cut off between levels of frequency, twelfths of a doubling apart, so only the
+    sizes of the levels are gathered to find the cut.
+    """
+    short = table.where(F.length("pre_token") <= SHORT).select("pre_token", "pieces", F.floor(F.log2("occurrences") * 12).alias("level"))
+    total, cut = 0, None
+    for r in sorted(short.groupBy("level").count().collect(), reverse=True):
+        total += r["count"]
+        if total > most:
+            break
+        cut = r.level
+    return short.where(F.col("level") >= F.lit(cut)).select("pre_token", "pieces")
+
+
+def count_tokens(docs: DataFrame, keep: list[str], tokenizer_path: str, common: int = 100_000) -> DataFrame:
     """(row, n_tokens, n_distinct_pre_tokens) per row of ``docs``, from its ``text``.
 
-    The ``common`` most frequent pre-tokens are joined in the tasks that read the texts.
+    At most ``common`` pre-tokens, the most frequent, are joined in the tasks that read the texts.
     """
     table = write_once(piece_table(docs, tokenizer_path), "piece-counts")
-    most = table.where(F.length("pre_token") <= SHORT).orderBy(F.desc("occurrences"), "pre_token").limit(common)
-    shared = docs.sparkSession.sparkContext.broadcast({r.pre_token: r.pieces for r in most.select("pre_token", "pieces").collect()})
+    shared = docs.sparkSession.sparkContext.broadcast({r.pre_token: r.pieces for r in most_frequent(table, common).collect()})
 
     def count(texts: pa.Array) -> list[pa.Array]:
         counter, known = piece_counter(tokenizer_path), shared.value
