@@ -4,7 +4,7 @@ A text longer than ``chunk_chars`` is cut into overlapping chunks that are dealt
 over the cluster.  Every chunk is pre-tokenised from its own start, which may lie
 inside a pre-token; two neighbours are joined at the first place in their overlap
 where both put a boundary, because from there on they agree.  Chunks whose
-boundaries never meet (a very long run without white space) are joined as text and
+boundaries never meet (a very long run of letters, say) are joined as text and
 encoded whole, so the ids always equal those of the undivided text.
 
 A null text counts as empty.  Repeated rows give repeated results.
@@ -33,6 +33,14 @@ from .rowwise import append_columns
 #: The split pattern that the rank files are made for.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Two characters between which every pre-tokeniser cuts, wherever it began: letters, digits and
+#: punctuation of blocks whose characters have had the same class in every Unicode version for decades.
+#: An apostrophe may belong to the letters after it.
+CLASS_CHANGE = regex.compile(
+    r"(?=[\x21-\u024f\u3000-\u303f\u3041-\u3094\u30a1-\u30fe\u4e00-\u9fa5\uac00-\ud7a3\uff01-\uff5e]{2})"
+    r"(?:\p{L}[^\s\p{L}]|\p{N}[^\s\p{N}]|[^\s\p{L}\p{N}'][\p{L}\p{N}])"
+)
+
 ENCODED = [StructField("ids", BinaryType()), StructField("decoded", BinaryType())]
 
 
@@ -56,14 +64,15 @@ def decode_bytes(ids: bytes, encoding: tiktoken.Encoding) -> bytes:
 def shared_boundaries(text: str, start: int, windows: list[tuple[int, int]], pattern: str) -> list[int]:
     """Positions in ``windows`` of the whole text where pre-tokenising ``text`` from ``start`` begins a pre-token.
 
-    Only places with text on the left and white space on the right count: no look-ahead
-    crosses them, so both sides can be encoded apart.
+    Only places with text on the left and white space, or another class of characters, on the
+    right count: no look-ahead crosses them, so both sides can be encoded apart.
     """
     found = []
     for match in regex.compile(pattern).finditer(text):
         at = match.start()
-        if at and text[at] in " \n\t\r" and not text[at - 1].isspace() and any(a <= at + start < b for a, b in windows):
-            found.append(at + start)
+        if at and any(a <= at + start < b for a, b in windows) and not text[at - 1].isspace():
+            if text[at] in " \n\t\r" or CLASS_CHANGE.match(text, at - 1):
+                found.append(at + start)
     return found
 
 
@@ -103,7 +112,7 @@ def _encode_long(docs: DataFrame, keep: list[str], ranks_path: str, pattern: str
                 digest = hashlib.sha256(repr(batch.column(0)[i].as_py()).encode("utf-8", "surrogatepass") + text.encode()).hexdigest()
                 copies[digest] += 1
                 key = f"{TaskContext.get().partitionId()}-{digest}-{copies[digest]}"
-                starts = range(0, len(text), chunk_chars)
+                starts = range(0, max(1, len(text) - overlap), chunk_chars)  # no chunk that the one before it holds whole
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.concat_arrays([batch.column(0).slice(i, 1)] * len(starts)),
@@ -138,7 +147,7 @@ def _encode_long(docs: DataFrame, keep: list[str], ranks_path: str, pattern: str
         ids = join_chunks([(np.frombuffer(i, "<u4"), np.frombuffer(c, "<i8").tolist(), np.frombuffer(b, "<i8").tolist()) for i, c, b in zip(*columns, strict=True)])
         if ids is None:
             parts = table.column("text").to_pylist()
-            ids = _ids(load_encoding(ranks_path, pattern), "".join([p[:chunk_chars] for p in parts]))
+            ids = _ids(load_encoding(ranks_path, pattern), "".join([*(p[:chunk_chars] for p in parts[:-1]), parts[-1]]))
         decoded = decode_bytes(ids.tobytes(), load_encoding(ranks_path, pattern))
         return pa.table([table.column("row").slice(0, 1), pa.array([ids.tobytes()], pa.binary()), pa.array([decoded], pa.binary())], names=["row", "ids", "decoded"])
 

@@ -41,6 +41,19 @@ def test_ids_of_chunked_texts_equal_those_of_whole_texts(docs):
     assert (row.n_tokens, row.ids_sha256) == (len(ids), hashlib.sha256(ids.tobytes()).hexdigest())
 
 
+def test_unspaced_texts_are_joined_from_chunks():
+    encoding = byte_bpe.load_encoding(tokenizer_file("byte_bpe_50k.tiktoken"))
+    rng = random.Random(3)
+    for alphabet, length in (("ab,", 60_000), ("日本語、。", 20_000), ("st'd,1é日😀.", 3_000), ("s't ", 3_000)):
+        for size, overlap in ((length // 7, 50), (97, 31)):
+            text = "".join(rng.choice(alphabet) for _ in range(length))
+            chunks = [
+                byte_bpe.encode_chunk(text[s : s + size + overlap], s, [(s, s + overlap), (s + size, s + size + overlap)], encoding, byte_bpe.SPLIT_PATTERN)
+                for s in range(0, length - overlap, size)
+            ]
+            assert byte_bpe.join_chunks(chunks).tolist() == encoding.encode_ordinary(text)
+
+
 def test_token_counts_equal_the_tokenizer(docs):
     path = tokenizer_file("byte_bpe_50k.json")
     whole = Tokenizer.from_file(path)
