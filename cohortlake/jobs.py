@@ -516,3 +516,12 @@ def cohort_payback(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many months the plans of a month's new users take to pay back that month's ad spend."""
     m = _models(spark, source_dir)
     return attribution.cohort_payback(m["stg_users"], m["stg_campaign_performance"], DEFAULT_AS_OF, PRICE_3M, PRICE_12M)
+
+
+def user_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Real users in six groups of similar behaviour; the groups' profiles are stored beside them."""
+    from .ml import segments
+
+    m = _models(spark, source_dir)
+    features = segments.segment_features(*[m[f"stg_{n}"] for n in ("users", "visits", "conversions", "email_opened", "email_clicked")])
+    return segments.store_user_segments(features)
