@@ -44,6 +44,21 @@ def campaign_steps(users: DataFrame, conversions: DataFrame, clicks: DataFrame)
     )
 
 
+def expected_visits(chances: np.ndarray) -> np.ndarray:
+    """The inverse of 1 - ``chances``, by elimination; no pivoting is needed, as every path ends.
+
+    Written without matrix routines, whose threads can hang in a process that has started Spark.
+    """
+    size = len(chances)
+    both = np.hstack([np.eye(size) - chances, np.eye(size)])
+    for i in range(size):
+        both[i] /= both[i, i]
+        others = both[:, i].copy()
+        others[i] = 0.0
+        both -= others[:, None] * both[i]
+    return both[:, size:]
+
+
 def campaign_removal_effect(users: DataFrame, conversions: DataFrame, clicks: DataFrame) -> DataFrame:
     """Per channel and campaign: the share of purchases lost without it, and the buyers credited to it.
 
@@ -70,11 +85,11 @@ def campaign_removal_effect(users: DataFrame, conversions: DataFrame, clicks: Da
     effect = np.zeros(len(states))
     if bought.any():
         # Expected visits to each campaign from each other one; every path ends, so the inverse exists.
-        visits = np.linalg.inv(np.eye(len(states)) - following / leaving[:, None])
-        buying = visits @ (bought / leaving)
+        visits = expected_visits(following / leaving[:, None])
+        buying = (visits * (bought / leaving)).sum(1)
         first = starts / starts.sum()
-        reached = (first @ visits) / np.diag(visits)
-        effect = reached * buying / (first @ buying)
+        reached = (first[:, None] * visits).sum(0) / np.diag(visits)
+        effect = reached * buying / (first * buying).sum()
     credit = bought.sum() * effect / (effect.sum() or 1.0)
     rows = [(*state, float(e), float(c)) for state, e, c in zip(states, effect, credit, strict=True)]
     return spark.createDataFrame(rows, "channel string, campaign string, removal_effect double, credited_buyers double")
