@@ -135,16 +135,34 @@ def money_to_double(c: ColumnOrName) -> Column:
     return _col(c).cast("double")
 
 
-#: Into how many parts the rows of one user are dealt when joined with a table of one row per user.
+#: Into how many parts the rows of one busy user are dealt when joined with a table of one row per user.
 USER_PARTS = 16
 
+#: A user with more than one in so many of all events is busy; there can't be more busy users than this.
+BUSY_USER_SHARE = 1000
+
+
+def deal_busy_users(events: DataFrame, per_user: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables with a ``_part``, so that a join on ``user_id`` and ``_part`` has each busy user's events in several tasks.
+
+    Only the rows of busy users are repeated, once for every part.
+    """
+    counts = events.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
+    is_busy = F.col("user_id").isNotNull() & (F.col("_n") * BUSY_USER_SHARE > counts.select(F.sum("_n")).scalar())
+    busy = F.broadcast(counts.where(is_busy).select("user_id", F.lit(True).alias("_busy")))
+    # Events without a user match nothing, so they can be in any part.
+    dealt = F.when(F.col("_busy") | F.col("user_id").isNull(), F.pmod(F.xxhash64(*events.columns), F.lit(USER_PARTS)).cast("int")).otherwise(0)
+    last_part = F.when(F.col("_busy"), USER_PARTS - 1).otherwise(0)
+    return (
+        events.join(busy, "user_id", "left").withColumn("_part", dealt).drop("_busy"),
+        per_user.join(busy, "user_id", "left").withColumn("_part", F.explode(F.sequence(F.lit(0), last_part))).drop("_busy"),
+    )
+
 
 def join_per_user(events: DataFrame, per_user: DataFrame, how: str = "inner") -> DataFrame:
-    """Join many events with one row per ``user_id``, dealing each user's events over several tasks.
+    """Join many events with one row per ``user_id``, dealing a busy user's events over several tasks.
 
-    A crawler can hold a tenth of all visits.  Its events are split by a hash of the
-    whole event, and the far smaller per-user side is repeated for every part.
+    A crawler can hold a tenth of all visits.
     """
-    dealt = events.withColumn("_part", F.pmod(F.xxhash64(*events.columns), F.lit(USER_PARTS)).cast("int"))
-    repeated = per_user.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(USER_PARTS - 1))))
+    dealt, repeated = deal_busy_users(events, per_user)
     return dealt.join(repeated, ["user_id", "_part"], how).drop("_part")

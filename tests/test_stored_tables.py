@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlake.functions.expressions import join_per_user
+from cohortlake.functions.expressions import USER_PARTS, deal_busy_users, join_per_user
 from cohortlake.operators.campaigns import campaign_return_on_spend
 from cohortlake.operators.graph import connected_components
 from cohortlake.sources.sinks import read_table, store_table
@@ -42,6 +42,17 @@ def test_events_of_one_user_are_dealt_over_several_tasks(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+def test_only_rows_of_busy_users_are_repeated(spark):
+    ids = F.when(F.col("id") < 2000, F.lit("crawler")).when(F.col("id") > 2000, F.col("id").cast("string"))
+    events = spark.range(4000).select(ids.alias("user_id"), "id")
+    users = events.select("user_id").distinct()
+    dealt, repeated = deal_busy_users(events, users)
+    assert repeated.count() == users.count() - 1 + USER_PARTS
+    assert dealt.count() == 4000
+    assert join_per_user(events, users, "left").count() == 4000
+    assert join_per_user(events, users).count() == 3999
+
+
 def test_a_chain_of_a_thousand_nodes_is_one_component(spark):
     chain = spark.range(999).select(F.col("id").alias("node"), (F.col("id") + 1).alias("other"))
     more = spark.createDataFrame([(5000, 5001), (7000, 7000), (None, 3)], "node long, other long")
