@@ -1,28 +1,33 @@
 """Streaming jobs over raw event files as they land.
 
 Each event table lands as a sequence of Parquet files under
-``<landing_dir>/<table>/``, read with its declared schema.  The jobs keep their
-aggregates in Structured Streaming state (checkpointed under ``work_dir``) and
-publish them through an ``UpsertLog``; the final result is read from that log,
-so it equals the batch result over the whole table whatever the arrival order,
-micro-batch sizes or restarts.
-
-Exact distinct counts are not available in streaming aggregations, so the state
-is kept at the grain that makes them exact (for example one row per campaign and
-user); the distinct count is a batch roll-up of that state.  The grain spreads a
-hot campaign or page over many state keys instead of one.
+``<landing_dir>/<table>/``, read with its declared schema.  A run takes all files
+that landed since the last one as one micro-batch, unless ``max_files_per_trigger``
+limits it.  The jobs reduce each micro-batch to partial aggregates kept in a
+``PartialLog`` under ``work_dir``; the final result merges them, so it equals the
+batch result over the whole table whatever the arrival order, micro-batch sizes or
+restarts.  Only the daily campaign metrics, a few rows per campaign, are kept in
+Structured Streaming state and published through an ``UpsertLog``.
+
+Exact distinct counts don't merge, so the partial aggregates have the grain that
+makes them exact (for example one row per campaign and user); the distinct count is
+a batch roll-up of them.  The grain spreads a hot campaign or page over many keys
+instead of one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.expressions import day_diff, epoch_micros, hour_start, money, normalize_text
 from ..operators.staging import EMAIL_MODELS, stg_campaign_metrics, stg_email_events
 from ..operators.validation import annotate_events
+from ..plans.incremental_marts import Merge
 from ..sources.schemas import RAW_SCHEMAS
-from .state import UpsertLog, run_to_completion
+from .state import PartialLog, UpsertLog, run_to_completion
 
 
 def read_event_stream(spark: SparkSession, landing_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -39,14 +44,29 @@ def _maintain(aggregated: DataFrame, keys: list[str], work_dir: str, name: str)
     return log
 
 
-def stream_visit_user_summary(spark: SparkSession, landing_dir: str, work_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def _reduce(events: DataFrame, partial: Callable[[DataFrame], DataFrame], merge: Merge, work_dir: str, name: str) -> DataFrame:
+    """Keep the ``partial`` aggregates of every micro-batch of ``events``; returns those of all micro-batches so far, merged."""
+    log = PartialLog(f"{work_dir}/{name}/log", merge)
+    writer = events.writeStream.foreachBatch(lambda rows, batch_id: log.write_batch(partial(rows), batch_id))
+    run_to_completion(writer, f"{work_dir}/{name}/checkpoint")
+    return log.merged(events.sparkSession)
+
+
+def _counted(*keys: str) -> tuple[Callable[[DataFrame], DataFrame], Merge]:
+    """Rows per key as ``n``, and how they merge."""
+    return lambda rows: rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")), Merge(keys, ("n",))
+
+
+def stream_visit_user_summary(spark: SparkSession, landing_dir: str, work_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per user id: visits, distinct days and pages, first and last visit, span in days."""
     visits = read_event_stream(spark, landing_dir, "site_visits", max_files_per_trigger)
-    state = visits.groupBy("user_id", F.to_date("visit_date").alias("day"), "webpages").agg(
-        F.count(F.lit(1)).alias("n"), F.min("visit_date").alias("lo"), F.max("visit_date").alias("hi")
-    )
-    log = _maintain(state, ["user_id", "day", "webpages"], work_dir, "visit_user_summary")
-    rows = log.latest(spark)
+
+    def per_day_and_page(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("user_id", F.to_date("visit_date").alias("day"), "webpages").agg(
+            F.count(F.lit(1)).alias("n"), F.min("visit_date").alias("lo"), F.max("visit_date").alias("hi")
+        )
+
+    rows = _reduce(visits, per_day_and_page, Merge(("user_id", "day", "webpages"), ("n",), ("lo",), ("hi",)), work_dir, "visit_user_summary")
     summary = rows.groupBy("user_id").agg(
         F.sum("n").alias("total_visits"),
         F.count_distinct("day").alias("unique_visit_days"),
@@ -70,22 +90,16 @@ def _email_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
     return out
 
 
-def stream_email_engagement_counts(spark: SparkSession, landing_dir: str, work_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def stream_email_engagement_counts(spark: SparkSession, landing_dir: str, work_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per user id and staged campaign: events per status, first and last send date."""
-    from ..operators.email import STATUS_COUNTS
+    from ..operators.email import STATUS_COUNTS, agg_email_pivot
 
     events = _email_stream(spark, landing_dir, max_files_per_trigger)
-    sent = F.col("email_status") == "sent"
-    state = events.groupBy("user_id", F.col("emails").alias("email_campaign")).agg(
-        *[F.count_if(F.col("email_status") == s).alias(c) for s, c in STATUS_COUNTS],
-        F.min(F.when(sent, F.col("event_date"))).alias("first_sent_date"),
-        F.max(F.when(sent, F.col("event_date"))).alias("last_sent_date"),
-    )
-    log = _maintain(state, ["user_id", "email_campaign"], work_dir, "email_engagement_counts")
-    return log.latest(spark)
+    merge = Merge(("user_id", "email_campaign"), tuple(c for _, c in STATUS_COUNTS), ("first_sent_date",), ("last_sent_date",))
+    return _reduce(events, lambda rows: agg_email_pivot(rows).withColumnRenamed("emails", "email_campaign"), merge, work_dir, "email_engagement_counts")
 
 
-def stream_campaign_daily_metrics(spark: SparkSession, landing_dir: str, work_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def stream_campaign_daily_metrics(spark: SparkSession, landing_dir: str, work_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per campaign id and day: summed metrics (cost exact from cents) and row count; late rows fold in."""
     feed = stg_campaign_metrics(read_event_stream(spark, landing_dir, "ad_performance", max_files_per_trigger))
     state = feed.groupBy("campaign_id", "year_month_day").agg(
@@ -105,30 +119,20 @@ def stream_campaign_daily_metrics(spark: SparkSession, landing_dir: str, work_di
     )
 
 
-def stream_campaign_conversions(spark: SparkSession, landing_dir: str, work_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def stream_campaign_conversions(spark: SparkSession, landing_dir: str, work_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per normalised campaign name: conversions and exact distinct converting users."""
     conv = read_event_stream(spark, landing_dir, "web_conversions", max_files_per_trigger)
-    state = (
-        conv.where(F.col("campaign_name").isNotNull())
-        .groupBy(normalize_text("campaign_name").alias("campaign_name"), "user_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    log = _maintain(state, ["campaign_name", "user_id"], work_dir, "campaign_conversions")
-    return log.latest(spark).groupBy("campaign_name").agg(
+    named = conv.where(F.col("campaign_name").isNotNull()).select(normalize_text("campaign_name").alias("campaign_name"), "user_id")
+    return _reduce(named, *_counted("campaign_name", "user_id"), work_dir, "campaign_conversions").groupBy("campaign_name").agg(
         F.sum("n").alias("total_conversions"), F.count("user_id").alias("unique_users_converted")
     )
 
 
-def stream_hourly_page_traffic(spark: SparkSession, landing_dir: str, work_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def stream_hourly_page_traffic(spark: SparkSession, landing_dir: str, work_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per hour and page value: visits and distinct visitors; late rows still count in their hour."""
     visits = read_event_stream(spark, landing_dir, "site_visits", max_files_per_trigger)
-    state = (
-        visits.where(F.col("visit_date").isNotNull())
-        .groupBy(hour_start("visit_date").alias("hour_start"), "webpages", "user_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    log = _maintain(state, ["hour_start", "webpages", "user_id"], work_dir, "hourly_page_traffic")
-    return log.latest(spark).groupBy("hour_start", "webpages").agg(
+    timed = visits.where(F.col("visit_date").isNotNull()).select(hour_start("visit_date").alias("hour_start"), "webpages", "user_id")
+    return _reduce(timed, *_counted("hour_start", "webpages", "user_id"), work_dir, "hourly_page_traffic").groupBy("hour_start", "webpages").agg(
         F.sum("n").alias("visits"), F.count("user_id").alias("unique_visitors")
     )
 
@@ -161,7 +165,7 @@ def stream_hourly_traffic_watermarked(
 
 
 def stream_raw_event_ingest(
-    spark: SparkSession, landing_dir: str, work_dir: str, tables: tuple[str, ...], max_files_per_trigger: int | None = 1
+    spark: SparkSession, landing_dir: str, work_dir: str, tables: tuple[str, ...], max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Validate landing event files and append clean and quarantined rows exactly once per table.
 

@@ -1,4 +1,8 @@
-"""Exactly-once upsert output for streaming aggregations.
+"""Exactly-once output for streaming aggregations.
+
+``PartialLog`` keeps the partial aggregates of every micro-batch and merges them when
+read, so no state is held between micro-batches.  ``UpsertLog`` keeps the values of
+aggregates that Structured Streaming holds in its state.
 
 A streaming aggregation in ``update`` mode emits, per micro-batch, the keys whose
 aggregate changed, with their full current values.  ``UpsertLog`` writes each
@@ -19,6 +23,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..plans.incremental_marts import Merge
+
+
+class PartialLog:
+    """Partial aggregates in one folder per micro-batch; a replayed micro-batch overwrites its own."""
+
+    def __init__(self, path: str, merge: Merge):
+        self.path = path.rstrip("/")
+        self.merge = merge
+
+    def write_batch(self, partial: DataFrame, batch_id: int) -> None:
+        partial.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+
+    def merged(self, spark: SparkSession) -> DataFrame:
+        """The aggregates over all micro-batches."""
+        return self.merge(spark.read.parquet(self.path).drop("batch"))
+
 
 class UpsertLog:
     def __init__(self, path: str, keys: list[str]):

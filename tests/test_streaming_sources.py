@@ -74,6 +74,16 @@ def test_visit_summary_stream_equals_batch(spark, odd_dir, work):
     assert _bag(got, want.columns) == _bag(want)
 
 
+def test_all_files_that_landed_are_one_micro_batch(spark, odd_dir, work):
+    for run in range(2):
+        _land(spark, odd_dir, ["site_visits"], f"{work}/landing")
+        got = stream.stream_hourly_page_traffic(spark, f"{work}/landing", f"{work}/state")
+        batches = [f for f in os.listdir(f"{work}/state/hourly_page_traffic/log") if f.startswith("batch=")]
+        assert len(batches) == run + 1
+    timed = read_raw(spark, odd_dir, "site_visits").where("visit_date is not null").count()
+    assert got.agg(F.sum("visits")).first()[0] == 2 * timed
+
+
 def test_csv_round_trip_keeps_empty_strings_spaces_and_nulls(spark, work):
     # made-up rows: an empty name, padded and tabbed names, nulls and a microsecond time
     rows = [
