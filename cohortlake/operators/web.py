@@ -308,11 +308,15 @@ def user_reactivations(users: DataFrame, visits: DataFrame, gap_days: int = 90)
     visits).  Every period after a user's first is a reactivation, dated by its
     first visit; a user has at most one period per ``gap_days`` of history, so the
     per-user window over periods is small.
+
+    Pages don't matter here, and real users are picked from the periods, not from
+    the far more numerous visits.
     """
     from .sessions import web_sessions
 
     real = users.select("user_id").distinct()
-    periods = web_sessions(visits.join(real, "user_id", "left_semi"), gap_minutes=gap_days * 24 * 60)
+    without_pages = visits.withColumn("webpages", F.lit(None).cast("string"))
+    periods = web_sessions(without_pages, gap_minutes=gap_days * 24 * 60).join(real, "user_id", "left_semi")
     w = Window.partitionBy("user_id").orderBy("session_start")
     ordered = periods.select(
         "user_id", "session_start", F.lag("session_end").over(w).alias("previous_end")

@@ -6,8 +6,9 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from cohortlake.operators import activity
+from cohortlake.operators import activity, web
 
 D = dt.date
 AS_OF = D(2023, 3, 31)
@@ -102,3 +103,12 @@ def test_engagement_counts_the_status_of_each_day(spark, people, users):
                     want[status(person, at.date())][kind] += 1
     got = {r.subscription_status: list(r)[1:5] for r in activity.engagement_by_subscription_status(users, *[e for _, e in events], AS_OF).collect()}
     assert got == want
+
+
+def test_reactivations_do_not_read_the_pages(spark):
+    # made-up visits of one user, 120 days apart
+    days = [dt.datetime(2023, 1, 1), dt.datetime(2023, 5, 1)]
+    visits = spark.createDataFrame([("a", day) for day in days], "user_id string, visit_date timestamp_ntz")
+    unread = visits.withColumn("webpages", F.raise_error(F.concat(F.lit("read by "), "user_id")).cast("string"))
+    row = web.user_reactivations(visits.select("user_id").distinct(), unread).first()
+    assert (row.month, row.reactivations, row.avg_days_inactive) == (dt.date(2023, 5, 1), 1, 120.0)
