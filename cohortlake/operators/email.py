@@ -85,8 +85,10 @@ def email_campaign_performance(users: DataFrame, funnel: DataFrame) -> DataFrame
 
     Events are restricted to real users with a semi join (each event once, however
     often the user row repeats).  Distinct users are counted exactly.
+    Few events share a user and campaign, so they are shuffled before they are
+    counted: a task then holds the pairs of one shuffle partition, not of a whole file.
     """
-    events = funnel.join(_real_user_ids(users), "user_id", "left_semi")
+    events = funnel.join(_real_user_ids(users), "user_id", "left_semi").repartition("emails", "user_id")
     agg = events.groupBy(F.col("emails").alias("email_campaign")).agg(
         F.count_distinct("user_id").alias("users"),
         *[F.count_if(F.col("email_status") == s).alias(s) for s, _ in STATUS_COUNTS],
