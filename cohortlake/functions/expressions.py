@@ -135,6 +135,15 @@ def money_to_double(c: ColumnOrName) -> Column:
     return _col(c).cast("double")
 
 
+def join_user_rows(rows: DataFrame, per_user: DataFrame, how: str = "left", on: str | list[str] = "user_id") -> DataFrame:
+    """Join with a table that has rows for every user, always by a shuffle.
+
+    Such a table grows with the users, but compressed files make it look small enough to
+    broadcast; the driver would then gather and hold every user's row.
+    """
+    return rows.join(per_user.hint("merge"), on, how)
+
+
 #: Into how many parts the rows of one busy user are dealt when joined with a table of one row per user.
 USER_PARTS = 16
 
@@ -165,4 +174,4 @@ def join_per_user(events: DataFrame, per_user: DataFrame, how: str = "inner") ->
     A crawler can hold a tenth of all visits.
     """
     dealt, repeated = deal_busy_users(events, per_user)
-    return dealt.join(repeated, ["user_id", "_part"], how).drop("_part")
+    return join_user_rows(dealt, repeated, how, ["user_id", "_part"]).drop("_part")

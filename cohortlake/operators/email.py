@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.expressions import percentage
+from ..functions.expressions import join_user_rows, percentage
 
 STATUS_COUNTS = (
     ("sent", "total_sent"),
@@ -53,7 +53,7 @@ def email_rates(names=RATES) -> list[Column]:
 
 def join_user_email(users: DataFrame, counts: DataFrame) -> DataFrame:
     """Staged users with their per-campaign email counts (inner join: users without events drop out)."""
-    return users.select("user_id", "email", "registration_type", "signup_date_clean").join(counts, "user_id", "inner")
+    return join_user_rows(users.select("user_id", "email", "registration_type", "signup_date_clean"), counts, "inner")
 
 
 def mart_email_engagement(users: DataFrame, funnel: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.expressions import day_diff, month_start_date, month_start_ts, percentage, year_start_ts
+from ..functions.expressions import day_diff, join_user_rows, month_start_date, month_start_ts, percentage, year_start_ts
 
 # End of the recorded history; the default evaluation date of subscription status.
 DEFAULT_AS_OF = dt.date(2023, 3, 31)
@@ -84,7 +84,7 @@ def agg_first_organic(conversions: DataFrame) -> DataFrame:
 def join_user_channels(users: DataFrame, conversions: DataFrame) -> DataFrame:
     """Staged users with their channel aggregate (one fused aggregate, one left join)."""
     channels = agg_first_channels(conversions.where(F.col("user_id").isNotNull()))
-    return users.join(channels, "user_id", "left")
+    return join_user_rows(users, channels)
 
 
 def signup_cohorts() -> list[Column]:

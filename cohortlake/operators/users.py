@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.expressions import coalesce_zero, day_diff
+from ..functions.expressions import coalesce_zero, day_diff, join_user_rows
 
 USER_COLUMNS = (
     "user_id",
@@ -90,7 +90,7 @@ def mart_users(users: DataFrame, conversions: DataFrame, visits: DataFrame) -> D
 
 def join_user_activity(users: DataFrame, conv: DataFrame, vis: DataFrame) -> DataFrame:
     """Staged users with their conversion and visit aggregates (two left joins; every user row kept)."""
-    return users.select(*USER_COLUMNS).join(conv, "user_id", "left").join(vis, "user_id", "left")
+    return join_user_rows(join_user_rows(users.select(*USER_COLUMNS), conv), vis)
 
 
 def user_activity_lags() -> list[F.Column]:

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.expressions import coalesce_zero, day_diff, hour_start, join_per_user, month_start_date, month_start_ts, percentage
+from ..functions.expressions import coalesce_zero, day_diff, hour_start, join_per_user, join_user_rows, month_start_date, month_start_ts, percentage
 
 
 def first_visit_struct() -> Column:
@@ -82,7 +82,7 @@ def join_user_web(users: DataFrame, *per_user: DataFrame) -> DataFrame:
     """Staged users with per-user visit aggregates (left joins on user_id; every user row kept)."""
     out = users.select("user_id", "email", "age", "registration_type", "signup_date", "login_duration", "trial_date")
     for df in per_user:
-        out = out.join(df, "user_id", "left")
+        out = join_user_rows(out, df)
     return out
 
 

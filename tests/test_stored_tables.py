@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from cohortlake.functions.expressions import USER_PARTS, deal_busy_users, join_per_user
 from cohortlake.operators.campaigns import campaign_return_on_spend
 from cohortlake.operators.graph import connected_components
+from cohortlake.plans.models import Models
+from cohortlake.sources.raw import RawTables
 from cohortlake.sources.sinks import read_table, store_table
 
 
@@ -53,6 +55,13 @@ def test_only_rows_of_busy_users_are_repeated(spark):
     assert join_per_user(events, users).count() == 3999
 
 
+@pytest.mark.parametrize("name", ["mart_users", "mart_subscription_funnel", "mart_email_engagement"])
+def test_rows_of_all_users_are_never_broadcast(spark, odd_dir, name):
+    plan = Models(RawTables(spark, odd_dir))[name]._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan
+    assert "Broadcast" not in plan
+
+
 def test_a_chain_of_a_thousand_nodes_is_one_component(spark):
     chain = spark.range(999).select(F.col("id").alias("node"), (F.col("id") + 1).alias("other"))
     more = spark.createDataFrame([(5000, 5001), (7000, 7000), (None, 3)], "node long, other long")
