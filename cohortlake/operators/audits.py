@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.expressions import normalize_text, percentage
+from ..functions.expressions import join_user_rows, normalize_text, percentage
 from ..sources.raw import RawTables
 from ..sources.schemas import RAW_SCHEMAS, RAW_TABLES
 from . import subscriptions, users as users_ops, web
@@ -185,7 +185,7 @@ def user_360(models) -> DataFrame:
     conversions = models["stg_conversions"]
     visits = models["stg_visits"]
     conv = users_ops.agg_user_conversions(conversions)
-    profile = users.select("user_id").join(conv, "user_id", "left").select(
+    profile = join_user_rows(users.select("user_id"), conv).select(
         "user_id",
         users_ops.acquisition_two_way(F.coalesce("paid_conversions", F.lit(0))).alias("acquisition_type"),
         F.coalesce("total_conversions", F.lit(0).cast("bigint")).alias("total_conversions"),
@@ -215,7 +215,7 @@ def user_360(models) -> DataFrame:
         )
     )
     zero = F.lit(0).cast("bigint")
-    joined = profile.join(funnel, "user_id").join(behaviour, "user_id").join(mail, "user_id", "left")
+    joined = join_user_rows(join_user_rows(join_user_rows(profile, funnel, "inner"), behaviour, "inner"), mail)
     return joined.select(
         "user_id",
         "acquisition_type",
