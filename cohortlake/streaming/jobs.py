@@ -66,15 +66,25 @@ def stream_visit_user_summary(spark: SparkSession, landing_dir: str, work_dir: s
             F.count(F.lit(1)).alias("n"), F.min("visit_date").alias("lo"), F.max("visit_date").alias("hi")
         )
 
-    rows = _reduce(visits, per_day_and_page, Merge(("user_id", "day", "webpages"), ("n",), ("lo",), ("hi",)), work_dir, "visit_user_summary")
-    summary = rows.groupBy("user_id").agg(
+    # Days and pages are counted apart: distinct counts over one grouping would repeat every row for each of them.
+    rows = _reduce(visits, per_day_and_page, Merge(), work_dir, "visit_user_summary")
+    per_day = rows.groupBy("user_id", "day").agg(F.sum("n").alias("n"), F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+    summary = per_day.groupBy("user_id").agg(
         F.sum("n").alias("total_visits"),
-        F.count_distinct("day").alias("unique_visit_days"),
-        F.count_distinct("webpages").alias("unique_pages_visited"),
+        F.count("day").alias("unique_visit_days"),
         F.min("lo").alias("first_visit_date"),
         F.max("hi").alias("last_visit_date"),
     )
-    return summary.select("*", day_diff("last_visit_date", "first_visit_date").alias("days_between_first_last_visit"))
+    pages = rows.select(F.col("user_id").alias("_id"), "webpages").distinct().groupBy("_id").agg(F.count("webpages").alias("unique_pages_visited"))
+    return summary.join(pages.hint("merge"), F.col("user_id").eqNullSafe(F.col("_id"))).select(
+        "user_id",
+        "total_visits",
+        "unique_visit_days",
+        "unique_pages_visited",
+        "first_visit_date",
+        "last_visit_date",
+        day_diff("last_visit_date", "first_visit_date").alias("days_between_first_last_visit"),
+    )
 
 
 def _email_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None) -> DataFrame:

@@ -74,6 +74,16 @@ def test_visit_summary_stream_equals_batch(spark, odd_dir, work):
     assert _bag(got, want.columns) == _bag(want)
 
 
+def test_visit_summary_counts_days_and_pages_without_repeating_rows(spark, work):
+    visits = [("a", "2023-01-01 10:00:00", "/x"), ("a", "2023-01-01 11:00:00", "/y"), ("a", None, "/x"), (None, "2023-01-02 10:00:00", None), (None, "2023-01-04 10:00:00", "/x")]
+    rows = spark.createDataFrame(visits, "user_id string, visit_date string, webpages string")
+    rows.withColumn("visit_date", F.col("visit_date").cast("timestamp_ntz")).write.parquet(f"{work}/landing/site_visits")
+    got = stream.stream_visit_user_summary(spark, f"{work}/landing", f"{work}/state")
+    columns = ["user_id", "total_visits", "unique_visit_days", "unique_pages_visited", "days_between_first_last_visit"]
+    assert _bag(got, columns) == Counter([("a", 3, 1, 2, 0), (None, 2, 2, 1, 2)])
+    assert "Expand" not in got._jdf.queryExecution().executedPlan().toString()
+
+
 def test_all_files_that_landed_are_one_micro_batch(spark, odd_dir, work):
     for run in range(2):
         _land(spark, odd_dir, ["site_visits"], f"{work}/landing")
