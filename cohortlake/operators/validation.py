@@ -10,6 +10,9 @@ in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +27,12 @@ CONVERSION_TYPES = ("paid", "organic")
 
 
 def _reasons(checks: list[tuple[str, Column]]) -> Column:
-    """Sorted names of the failed checks (empty array when the row is clean)."""
-    return F.array_sort(F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks])))
+    """Sorted names of the failed checks (empty array when the row is clean).
+
+    The checks are put in order here and names are gathered only for rows that fail one, as most rows are clean.
+    """
+    failed = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in sorted(checks, key=lambda check: check[0])]))
+    return F.when(reduce(or_, [cond for _, cond in checks]), failed).otherwise(F.array().cast("array<string>"))
 
 
 def member_checks(max_id_length: int = USER_ID_MAX_LENGTH) -> list[tuple[str, Column]]:

@@ -18,6 +18,7 @@ instead of one.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -181,10 +182,11 @@ def stream_raw_event_ingest(
 
     Each micro-batch of a table is written to ``batch=<id>`` folders of its clean
     and quarantine tables with overwrite, so a replayed micro-batch replaces its
-    own output.  Returns rows read, clean and quarantined per table.
+    own output.  The tables are ingested side by side, so small ones don't hold up
+    the others.  Returns rows read, clean and quarantined per table.
     """
-    counts = []
-    for table in tables:
+
+    def ingest(table: str) -> DataFrame:
         annotated = annotate_events(table, read_event_stream(spark, landing_dir, table, max_files_per_trigger))
         base = f"{work_dir}/raw_event_ingest/{table}"
 
@@ -197,13 +199,14 @@ def stream_raw_event_ingest(
             spark.read.parquet(f"{base}/clean").select(F.lit(0).alias("q"))
             .unionByName(spark.read.parquet(f"{base}/quarantine").select(F.lit(1).alias("q")))
         )
-        counts.append(
-            flags.agg(
-                F.count(F.lit(1)).alias("rows_read"),
-                F.count_if(F.col("q") == 0).alias("rows_clean"),
-                F.count_if(F.col("q") == 1).alias("rows_quarantined"),
-            ).select(F.lit(table).alias("source_table"), "rows_read", "rows_clean", "rows_quarantined")
-        )
+        return flags.agg(
+            F.count(F.lit(1)).alias("rows_read"),
+            F.count_if(F.col("q") == 0).alias("rows_clean"),
+            F.count_if(F.col("q") == 1).alias("rows_quarantined"),
+        ).select(F.lit(table).alias("source_table"), "rows_read", "rows_clean", "rows_quarantined")
+
+    with ThreadPoolExecutor(len(tables)) as pool:
+        counts = list(pool.map(ingest, tables))
     out = counts[0]
     for part in counts[1:]:
         out = out.unionByName(part)

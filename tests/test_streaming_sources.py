@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 from collections import Counter
 
 import pytest
@@ -168,3 +169,22 @@ def test_watermarked_hours_drop_rows_later_than_the_bound(spark, work):
         time.sleep(1.1)  # files are picked up in modification-time order
     got = {r.hour_start: r.visits for r in stream.stream_hourly_traffic_watermarked(spark, landing, f"{work}/state").collect()}
     assert got == {T(2023, 1, 1, 10): 2, T(2023, 1, 1, 13): 1}
+
+
+def test_event_tables_are_ingested_side_by_side(spark, work, monkeypatch):
+    tables = ("email_bounces", "email_spam_reports")
+    for table, time_column in zip(tables, ("bounced_email", "spam_email")):
+        rows = spark.sql(f"select * from values ('a', 'Welcome', timestamp_ntz'2022-01-01 00:00:00'), (null, null, timestamp_ntz'2022-01-02 00:00:00') as v(user_id, emails, {time_column})")
+        rows.write.parquet(f"{work}/landing/{table}")
+    both_started = threading.Barrier(len(tables), timeout=60)
+    run = stream.run_to_completion
+
+    def run_together(*args):
+        both_started.wait()
+        return run(*args)
+
+    monkeypatch.setattr(stream, "run_to_completion", run_together)
+    got = stream.stream_raw_event_ingest(spark, f"{work}/landing", f"{work}/state", tables)
+    assert _bag(got) == Counter({(table, 2, 1, 1): 1 for table in tables})
+    reasons = spark.read.parquet(f"{work}/state/raw_event_ingest/email_bounces/quarantine").select("reasons").collect()
+    assert [r.reasons for r in reasons] == [["null_emails", "null_user_id"]]
